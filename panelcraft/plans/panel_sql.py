@@ -149,3 +149,32 @@ SELECT '{s}' AS side, PanelistId, ProjectId, sum(n) AS copies,
 FROM (SELECT {", ".join(_side_columns(s))}, count(*) AS n FROM {_side_source(s)} GROUP BY ALL) g
 GROUP BY PanelistId, ProjectId HAVING sum(n) >= 2
 """ for s in NINE_SIDES)
+
+
+def _struct_of(alias: str, columns) -> str:
+    fields = ", ".join(f"{c} := {alias}.{c}" for c in columns)
+    return f"CASE WHEN {alias}.__matched THEN struct_pack({fields}) END AS {alias}"
+
+
+def wide_record_sql(sides=NINE_SIDES, sources: dict | None = None) -> str:
+    """The base left-joined to each side, one struct column per side."""
+    sources = sources or {}
+    selects = ", ".join(_struct_of(s, _side_columns(s)) for s in sides)
+    joins = " ".join(
+        f"LEFT JOIN (SELECT *, true AS __matched FROM {sources.get(s, _side_source(s))}) {s} "
+        f"ON ps.PanelistId = {s}.PanelistId AND ps.ProjectId = {s}.ProjectId" for s in sides)
+    base = sources.get("ps", "panel_sample")
+    return f"SELECT ps.*, {selects} FROM {base} ps {joins}"
+
+
+WIDE_RECORD_SQL = wide_record_sql(NINE_SIDES)
+
+WIDE_RECORD_SIX_SIDES_SQL = wide_record_sql(("v1", "v2", "v3", "v4", "v5", "sd"))
+
+_LATEST_RESPONSES = RESPONSE_LATEST_SQL
+
+WIDE_RECORD_CLEANED_SQL = wide_record_sql(NINE_SIDES, {
+    "ps": f"({BASE_DEDUP_SQL})",
+    **{b: f"(SELECT * EXCLUDE (Block) FROM ({_LATEST_RESPONSES}) WHERE Block = '{b}')" for b in RESPONSE_BLOCKS},
+    "sd": f"({SAMPLING_CLEAN_SQL})",
+})

@@ -40,11 +40,12 @@ def join_from_collections(spark: SparkSession, sides: Sequence[str] = NINE_SIDES
                           base_collection: str = BASE_VIEW, options: dict | None = None) -> DataFrame:
     """The panel record from collections: base documents left-joined to each side
     collection, side fields prefixed ``<side>__`` (nested fields stay nested)."""
-    base = read_collection(spark, {**(options or {}), "collection": base_collection}, PANEL_SAMPLE)
+    base = read_collection(spark, {**(options or {}), "collection": base_collection}, PANEL_SAMPLE, infer=False)
     side_frames = []
     for side in sides:
         schema = SAMPLING if side == SAMPLING_VIEW else RESPONSE_DOC_BLOCK
-        side_frames.append((side, read_collection(spark, {**(options or {}), "collection": side}, schema)))
+        side_frames.append((side, read_collection(spark, {**(options or {}), "collection": side}, schema,
+                                                  infer=False)))
     return joins.assemble(base, side_frames, KEYS, layout="prefixed")
 
 

@@ -57,18 +57,24 @@ def read_collection(
     options: Mapping[str, str] | None = None,
     schema: T.StructType | None = None,
     store: str | None = None,
+    infer: bool = True,
 ) -> DataFrame:
     """One row per document of the collection named by the merged options.
 
     With ``schema`` the fields are conformed to it by name (missing fields
-    become nulls); without it the inferred schema is kept and reported.
+    become nulls); without it the inferred schema is kept and reported.  With
+    ``infer=False`` a file store parses straight into ``schema``.
     """
     merged = read_options(spark, options)
     store = store or spark.conf.get(FORMAT_KEY, "mongodb")
     if store == "mongodb":
         df = spark.read.format("mongodb").options(**merged).load()
     elif store == "json":
-        df = spark.read.option("timestampFormat", MICROS_TIMESTAMP).json(_collection_path(merged))
+        reader = spark.read.option("timestampFormat", MICROS_TIMESTAMP)
+        if schema is not None and not infer:
+            # Fields are parsed straight into the table types; no inference pass.
+            return reader.schema(schema).json(_collection_path(merged))
+        df = reader.json(_collection_path(merged))
     else:
         raise ValueError(f"unknown document store {store!r}")
     log.info("collection %s: %s", merged.get("collection"), df.schema.simpleString())

@@ -41,8 +41,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def response_feed(spark: SparkSession, landing_dir: str, schema: T.StructType = RESPONSES,
-                  files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream: files are taken oldest first, ``files_per_batch`` at a time."""
+                  files_per_batch: int = 16) -> DataFrame:
+    """The feed as a stream: files are taken oldest first, at most ``files_per_batch``
+    per micro-batch, so a run after a long pause still proceeds in bounded steps."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))

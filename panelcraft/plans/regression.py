@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,23 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 
 def fit(spark: SparkSession, data_dir: str) -> Fit:
+    """Fit the regression on the valid lines.
+
+    The solver passes over its input several times (statistics, then the
+    summary), so the parsed rows are persisted, memory first and spilling to
+    disk, for the duration of the fit.  A lost executor only means its
+    partitions are parsed again from the table.
+    """
     training, width = training_rows(spark, data_dir)
     estimator = LinearRegression(maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET_PARAM,
                                  fitIntercept=True, standardization=True, labelCol="label",
                                  featuresCol="features")
-    return Fit(estimator.fit(training), training, width)
+    persisted = training.select("line_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = estimator.fit(persisted)
+    finally:
+        persisted.unpersist()
+    return Fit(model, training, width)
 
 
 def coefficient_vector(spark: SparkSession, data_dir: str) -> DataFrame:

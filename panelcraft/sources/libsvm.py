@@ -22,33 +22,33 @@ INTEGER = r"[+-]?[0-9]+"
 REASONS = ("empty", "comment", "bad_label", "bad_pair", "bad_index", "unordered")
 
 
-def _tokens(line: Column) -> Column:
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t]+"))
-
-
 def _analysed(lines: DataFrame, line_col: str) -> DataFrame:
-    tokens = _tokens(F.col(line_col))
-    staged = lines.withColumn("__tokens", tokens)
-    n = F.size("__tokens")
-    pairs = F.when(n > 1, F.slice("__tokens", 2, n - 1)).otherwise(F.array().cast("array<string>"))
-    staged = staged.withColumn("__pairs", pairs)
-    indices = F.transform("__pairs", lambda t: F.substring_index(t, ":", 1).try_cast("long"))
-    values = F.transform("__pairs", lambda t: F.substring_index(t, ":", -1).try_cast("double"))
-    staged = staged.withColumn("__indices", indices).withColumn("__values", values)
-    first = F.col("__tokens")[0]
-    well_formed = F.forall("__pairs", lambda t: t.rlike(f"^{INTEGER}:{NUMBER}$"))
+    trimmed = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    staged = lines.withColumn("__line", trimmed)
+    line = F.col("__line")
+    # Every check but the order of indices is a regular expression over the
+    # whole line, compiled once and run in generated code.
+    first_token = F.regexp_extract(line, r"^[^ \t]+", 0)
+    well_formed = line.rlike(rf"^[^ \t]+([ \t]+{INTEGER}:{NUMBER})*$")
+    index_below_one = line.rlike(r"[ \t](-[0-9]+|[+]?0+):")
+    tokens = F.split(line, r"[ \t]+")
+    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    staged = staged.withColumn("__tokens", F.when(line != F.lit(""), tokens))
+    staged = staged.withColumn(
+        "__indices", F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("long")))
+    staged = staged.withColumn(
+        "__values", F.transform(pairs, lambda t: F.substring_index(t, ":", -1).try_cast("double")))
     m = F.size("__indices")
-    unordered = F.when(
-        m >= 2,
-        F.exists(F.sequence(F.lit(2), m), lambda i: F.element_at("__indices", i) <= F.element_at("__indices", i - 1)),
-    ).otherwise(F.lit(False))
-    reason = (F.when(n == 0, F.lit("empty"))
-              .when(first.startswith("#"), F.lit("comment"))
-              .when(~first.rlike(f"^{NUMBER}$"), F.lit("bad_label"))
+    # Consecutive indices compared pairwise: each line's array is walked once.
+    steps = F.zip_with(F.slice("__indices", 1, F.greatest(m - 1, F.lit(0))),
+                       F.slice("__indices", 2, F.greatest(m - 1, F.lit(0))),
+                       lambda a, b: b > a)
+    reason = (F.when(line == F.lit(""), F.lit("empty"))
+              .when(line.startswith("#"), F.lit("comment"))
+              .when(~first_token.rlike(f"^{NUMBER}$"), F.lit("bad_label"))
               .when(~well_formed, F.lit("bad_pair"))
-              .when(F.exists("__indices", lambda i: i < 1), F.lit("bad_index"))
-              .when(unordered, F.lit("unordered")))
+              .when(index_below_one, F.lit("bad_index"))
+              .when(~F.forall(steps, lambda ok: ok), F.lit("unordered")))
     return staged.withColumn("__reason", reason)
 
 
@@ -76,10 +76,18 @@ def feature_width(parsed: DataFrame) -> int:
 
 
 def dense_features(parsed: DataFrame, width: int, output_col: str = "features") -> DataFrame:
-    """Add a dense feature vector of ``width``: listed values at their index, zeros elsewhere."""
+    """Add a dense feature vector of ``width``: listed values at their index, zeros elsewhere.
+
+    The absent indices are added with value 0 and all (index, value) entries
+    are sorted by index; no lambda reads the row's arrays, so each row costs
+    one sort of ``width`` entries whatever the plan around it.
+    """
     from pyspark.ml.functions import array_to_vector
 
-    by_index = F.map_from_arrays("indices", "values")
-    dense = F.transform(F.sequence(F.lit(1), F.lit(width)),
-                        lambda j: F.coalesce(F.element_at(by_index, j), F.lit(0.0)))
+    missing = F.array_except(F.sequence(F.lit(1), F.lit(width)), F.col("indices"))
+    entries = F.arrays_zip(
+        F.concat(F.col("indices"), missing).alias("index"),
+        F.concat(F.col("values"), F.array_repeat(F.lit(0.0), F.size(missing))).alias("value"),
+    )
+    dense = F.array_sort(entries).getField("value")
     return parsed.withColumn(output_col, array_to_vector(dense))

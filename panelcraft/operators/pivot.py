@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.operators import joins
 from panelcraft.schemas import KEYS
 
 
@@ -74,9 +75,10 @@ def joined_pivot_avg(
     Left-join semantics: each base row is repeated once per combination of its
     side matches, that is product over sides of max(1, matches), and all base
     rows of one key repeat alike.  The join is therefore carried out on
-    pre-aggregated data: the base is reduced to (sum, count) per key and each
-    side to its row count per key before any shuffle, those key-level tables
-    are left-joined, and each key's sum and count are weighted by its fan-out.
+    pre-aggregated data: the base is reduced to (sum, count) per key and the
+    sides to their row counts per key (all sides in one aggregation), the two
+    key-level tables are left-joined, and each key's sum and count are
+    weighted by its fan-out.
     The cells equal those of the pivot over the fully joined rows, while the
     shuffled volume is bounded by the number of distinct keys, whatever the
     fan-out or the share of a hot key.  ``row`` and ``column`` must be key
@@ -89,21 +91,13 @@ def joined_pivot_avg(
         F.sum(value).alias("__sum"),
         F.count(value).alias("__count"),
     )
-    fan_out = F.lit(1).cast("long")
-    for i, (name, side) in enumerate(sides):
-        side_keys = [f"__{i}__key{j}" for j in range(len(keys))]
-        matches = (side.select(*[F.col(k).try_cast(key_types[k]).alias(sk) for k, sk in zip(keys, side_keys)])
-                   .groupBy(*side_keys).agg(F.count(F.lit(1)).alias(f"__m{i}")))
-        condition = None
-        for k, sk in zip(keys, side_keys):
-            term = F.col(k) == F.col(sk)
-            condition = term if condition is None else condition & term
-        cells = cells.join(matches, condition, "left").drop(*side_keys)
-        fan_out = fan_out * F.greatest(F.coalesce(F.col(f"__m{i}"), F.lit(0)), F.lit(1))
-    weighted = cells.select(
+    matches = joins.side_match_counts(sides, key_types, keys)
+    joined = cells.join(matches, list(keys), "left")
+    weight = joins.fan_out(len(sides))
+    weighted = joined.select(
         *keys,
-        (F.col("__sum") * fan_out).alias("__wsum"),
-        (F.col("__count") * fan_out).alias("__wcount"),
+        (F.col("__sum") * weight).alias("__wsum"),
+        (F.col("__count") * weight).alias("__wcount"),
     )
     if values is None:
         # The left join keeps every base key, so the base alone gives the values.

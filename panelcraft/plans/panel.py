@@ -79,16 +79,13 @@ def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     counting the joined rows without materialising the fan-out.
     """
     views = load_panel_views(spark, data_dir)
-    base = views[BASE_VIEW].groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__rows"))
-    fan_out = F.lit(1).cast("long")
-    for i, (_, side) in enumerate(sides_of(views, NINE_SIDES)):
-        side_keys = [f"__{i}__key{j}" for j in range(len(KEYS))]
-        matches = (side.select(*[F.col(k).alias(sk) for k, sk in zip(KEYS, side_keys)])
-                   .groupBy(*side_keys).agg(F.count(F.lit(1)).alias(f"__m{i}")))
-        condition = (F.col(KEYS[0]) == F.col(side_keys[0])) & (F.col(KEYS[1]) == F.col(side_keys[1]))
-        base = base.join(matches, condition, "left").drop(*side_keys)
-        fan_out = fan_out * F.greatest(F.coalesce(F.col(f"__m{i}"), F.lit(0)), F.lit(1))
-    return base.agg(F.coalesce(F.sum(F.col("__rows") * fan_out), F.lit(0)).cast("long").alias("row_count"))
+    base = views[BASE_VIEW]
+    key_types = {k: base.schema[k].dataType for k in KEYS}
+    rows = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__rows"))
+    matches = joins.side_match_counts(sides_of(views, NINE_SIDES), key_types)
+    joined = rows.join(matches, list(KEYS), "left")
+    total = F.sum(F.col("__rows") * joins.fan_out(len(NINE_SIDES)))
+    return joined.agg(F.coalesce(total, F.lit(0)).cast("long").alias("row_count"))
 
 
 # ---------------------------------------------------------------- single joins and SQL
@@ -302,30 +299,26 @@ def side_match_rates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE
     Computed from per-key counts of the base and of each side, so the work is
     bounded by the number of distinct keys rather than by the fan-out.
     """
-    base_keys = (views[BASE_VIEW].where(dedup.all_present(KEYS))
-                 .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("base_rows")))
-    reports = []
-    for name in sides:
-        # Null side keys stay as groups of their own: they match no base row
-        # and so count as orphans.
-        side_keys = views[name].groupBy(*KEYS).agg(F.count(F.lit(1)).alias("matches"))
-        both = base_keys.join(side_keys, list(KEYS), "full")
-        reports.append(both.agg(
+    base = views[BASE_VIEW]
+    key_types = {k: base.schema[k].dataType for k in KEYS}
+    base_keys = base.where(dedup.all_present(KEYS)).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("base_rows"))
+    # All sides counted per key in one aggregation; null side keys stay as
+    # groups of their own, match no base row and so count as orphans.
+    matches = joins.side_match_counts(sides_of(views, sides), key_types, keep_null_keys=True)
+    both = base_keys.join(matches, list(KEYS), "full")
+    metrics = []
+    for i, name in enumerate(sides):
+        m = F.coalesce(F.col(f"__m{i}"), F.lit(0))
+        in_base = F.col("base_rows").isNotNull()
+        metrics.append(F.struct(
             F.lit(name).alias("side"),
-            F.coalesce(F.sum("matches"), F.lit(0)).cast("long").alias("side_rows"),
-            F.coalesce(F.sum(F.when(F.col("matches") >= 1, F.col("base_rows"))), F.lit(0))
-            .cast("long").alias("base_matched"),
-            F.coalesce(F.sum(F.when(F.col("matches") >= 2, F.col("base_rows"))), F.lit(0))
-            .cast("long").alias("base_fanned"),
-            F.coalesce(F.max(F.when(F.col("base_rows").isNotNull(), F.col("matches"))), F.lit(0))
-            .cast("long").alias("max_matches"),
-            F.coalesce(F.sum(F.when(F.col("base_rows").isNull(), F.col("matches"))), F.lit(0))
-            .cast("long").alias("side_orphans"),
+            F.coalesce(F.sum(m), F.lit(0)).cast("long").alias("side_rows"),
+            F.coalesce(F.sum(F.when(m >= 1, F.col("base_rows"))), F.lit(0)).cast("long").alias("base_matched"),
+            F.coalesce(F.sum(F.when(m >= 2, F.col("base_rows"))), F.lit(0)).cast("long").alias("base_fanned"),
+            F.coalesce(F.max(F.when(in_base, m)), F.lit(0)).cast("long").alias("max_matches"),
+            F.coalesce(F.sum(F.when(~in_base, m)), F.lit(0)).cast("long").alias("side_orphans"),
         ))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return both.agg(F.array(*metrics).alias("__sides")).select(F.inline("__sides"))
 
 
 def panel_side_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.operators import joins
@@ -34,15 +34,6 @@ def discover_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in rows]
 
 
-def value_name(value) -> str:
-    """Output column name of a pivot value."""
-    return "null" if value is None else str(value)
-
-
-def _matches(column: str, value) -> Column:
-    return F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-
-
 def group_avg(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Mean of the non-null ``value`` per group; null keys form groups of their own."""
     return df.groupBy(*keys).agg(F.avg(value).alias(alias))
@@ -51,14 +42,13 @@ def group_avg(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> Dat
 def pivot_avg(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None) -> DataFrame:
     """A row per ``row`` value, a column per ``column`` value, the mean ``value`` in each cell.
 
-    Without ``values`` the pivot values are discovered from the data.  Each
-    cell is computed by one conditional average in a single aggregation, so
-    the table is shuffled once, by ``row``.
+    Without ``values`` the pivot values are discovered from the data.  Spark
+    plans the pivot in two aggregations: the mean per (row, column) cell, then
+    the cells of each row gathered into columns.
     """
     if values is None:
         values = discover_values(df, column)
-    cells = [F.avg(F.when(_matches(column, v), F.col(value))).alias(value_name(v)) for v in values]
-    return df.groupBy(row).agg(*cells)
+    return df.groupBy(row).pivot(column, list(values)).agg(F.avg(value))
 
 
 def joined_pivot_avg(
@@ -92,19 +82,21 @@ def joined_pivot_avg(
         F.count(value).alias("__count"),
     )
     matches = joins.side_match_counts(sides, key_types, keys)
+    return pivot_key_cells(cells, matches, len(sides), row, column, base if values is None else None, values)
+
+
+def pivot_key_cells(cells: DataFrame, matches: DataFrame, sides: int, row: str, column: str,
+                    base: DataFrame | None = None, values: Sequence | None = None,
+                    keys: Sequence[str] = KEYS) -> DataFrame:
+    """Weight per-key (sum, count) cells by their fan-out and pivot their means."""
     joined = cells.join(matches, list(keys), "left")
-    weight = joins.fan_out(len(sides))
-    weighted = joined.select(
+    weight = joins.fan_out(sides)
+    means = joined.select(
         *keys,
-        (F.col("__sum") * weight).alias("__wsum"),
-        (F.col("__count") * weight).alias("__wcount"),
+        F.try_divide(F.col("__sum") * weight, F.col("__count") * weight).alias("__mean"),
     )
     if values is None:
         # The left join keeps every base key, so the base alone gives the values.
-        values = discover_values(base, column)
-    pivoted = [
-        F.try_divide(F.sum(F.when(_matches(column, v), F.col("__wsum"))),
-                     F.sum(F.when(_matches(column, v), F.col("__wcount")))).alias(value_name(v))
-        for v in values
-    ]
-    return weighted.groupBy(row).agg(*pivoted)
+        values = discover_values(base if base is not None else cells, column)
+    # One row per cell: the pivot only moves each cell's mean into its column.
+    return means.groupBy(row).pivot(column, list(values)).agg(F.max("__mean"))

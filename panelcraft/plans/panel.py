@@ -21,6 +21,7 @@ from panelcraft.plans.views import (
     register_views,
     response_block,
     sides_of,
+    stored_side_sources,
 )
 from panelcraft.schemas import BASE_VIEW, KEYS, NINE_SIDES, RESPONSE_BLOCKS, SAMPLING_VIEW
 
@@ -78,11 +79,10 @@ def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted at key level (base rows and side matches per key), which equals
     counting the joined rows without materialising the fan-out.
     """
-    views = load_panel_views(spark, data_dir)
-    base = views[BASE_VIEW]
+    base = load_table(spark, data_dir, "panel_sample")
     key_types = {k: base.schema[k].dataType for k in KEYS}
     rows = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__rows"))
-    matches = joins.side_match_counts(sides_of(views, NINE_SIDES), key_types)
+    matches = joins.tagged_match_counts(stored_side_sources(spark, data_dir), len(NINE_SIDES), key_types)
     joined = rows.join(matches, list(KEYS), "left")
     total = F.sum(F.col("__rows") * joins.fan_out(len(NINE_SIDES)))
     return joined.agg(F.coalesce(total, F.lit(0)).cast("long").alias("row_count"))
@@ -293,18 +293,13 @@ def response_block_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def side_match_rates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE_SIDES) -> DataFrame:
+def side_match_rates(base: DataFrame, matches: DataFrame, sides: Sequence[str] = NINE_SIDES) -> DataFrame:
     """Per side: rows, base rows matched, base rows fanned out, largest match count, orphans.
 
     Computed from per-key counts of the base and of each side, so the work is
     bounded by the number of distinct keys rather than by the fan-out.
     """
-    base = views[BASE_VIEW]
-    key_types = {k: base.schema[k].dataType for k in KEYS}
     base_keys = base.where(dedup.all_present(KEYS)).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("base_rows"))
-    # All sides counted per key in one aggregation; null side keys stay as
-    # groups of their own, match no base row and so count as orphans.
-    matches = joins.side_match_counts(sides_of(views, sides), key_types, keep_null_keys=True)
     both = base_keys.join(matches, list(KEYS), "full")
     metrics = []
     for i, name in enumerate(sides):
@@ -322,7 +317,14 @@ def side_match_rates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE
 
 
 def panel_side_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return side_match_rates(load_panel_views(spark, data_dir))
+    """Match rates of the nine sides; all sides' keys are counted in one
+    aggregation, with null side keys kept as groups of their own (they match
+    no base row and so count as orphans)."""
+    base = load_table(spark, data_dir, "panel_sample")
+    key_types = {k: base.schema[k].dataType for k in KEYS}
+    matches = joins.tagged_match_counts(stored_side_sources(spark, data_dir), len(NINE_SIDES), key_types,
+                                        keep_null_keys=True)
+    return side_match_rates(base, matches)
 
 
 def key_duplicates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE_SIDES) -> DataFrame:

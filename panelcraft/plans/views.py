@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.operators.joins import stacked_source
 from panelcraft.schemas import BASE_VIEW, NINE_SIDES, RESPONSE_BLOCKS, SAMPLING_VIEW
 
 
@@ -47,6 +48,16 @@ def load_panel_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     )
 
 
+def stored_side_sources(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Column]]:
+    """The nine sides as two tagged sources: the stacked responses (read once,
+    tagged by Block) and the sampling table, for jobs that only count keys."""
+    responses = load_table(spark, data_dir, "responses")
+    return [
+        stacked_source(responses, "Block", RESPONSE_BLOCKS, 0),
+        (load_table(spark, data_dir, "sampling"), F.lit(len(RESPONSE_BLOCKS))),
+    ]
+
+
 def register_views(views: Mapping[str, DataFrame]) -> None:
     """Register each view under its name, replacing any earlier binding."""
     for name, df in views.items():

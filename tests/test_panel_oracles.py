@@ -3,6 +3,8 @@ equals its SQL statement run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import as_bag, diff_bags, duckdb_rows
@@ -53,8 +55,16 @@ CASES = [
 ]
 
 
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_sql(spark, sf, job, sql):
+def test_job_equals_sql(spark, data_root, folder, job, sql):
+    """On the regular tables and on the small copy with nulls, repeats and repeated keys."""
+    sf = os.path.join(data_root, folder)
+    if not os.path.isdir(sf):
+        pytest.skip(f"no {folder} tables")
     result = job(spark, sf)
     actual = result.collect()
     names, expected = duckdb_rows(sf, sql)

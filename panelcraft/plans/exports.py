@@ -70,6 +70,9 @@ def export_single_file(spark: SparkSession, df: DataFrame, path: str, files: int
     merge keeps all of its parallelism.
     """
     df.repartition(files).write.mode("errorifexists").parquet(path)
+    written = session.list_data_files(spark, path)
+    if len(written) > files:
+        raise RuntimeError(f"expected at most {files} data files in {path}, found {len(written)}")
     return spark.read.schema(df.schema).parquet(path)
 
 

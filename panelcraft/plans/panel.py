@@ -249,9 +249,12 @@ def latest_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, quarantine
 
 
-def response_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest submission per (PanelistId, ProjectId, Block)."""
-    latest, _ = latest_responses(load_table(spark, data_dir, "responses"))
+def response_latest(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """The latest submission per (PanelistId, ProjectId, Block); logs how many
+    rows were quarantined for a null key."""
+    latest, quarantine = latest_responses(load_table(spark, data_dir, "responses"))
+    if report:
+        log.info("responses quarantined for a null key: %d", quarantine.count())
     return latest
 
 

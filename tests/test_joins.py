@@ -110,3 +110,16 @@ def test_assembly_plan_shuffles_each_input_once(spark, sf):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 10
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_key_holding_a_third_of_the_base_is_spread(spark):
+    # Made-up base: key (7, 1) holds a third of the rows.
+    rows = [(i, 7 if i % 3 == 0 else i, 1, float(i)) for i in range(3000)]
+    base = spark.createDataFrame(rows, "SampleId bigint, PanelistId bigint, ProjectId int, L4 double")
+    side = spark.createDataFrame([(7, 1, "a"), (7, 1, "b"), (5, 1, "c")], "PanelistId bigint, ProjectId int, s string")
+    hot = joins.hot_keys(base, hot_key_rows=100).collect()
+    assert [(r["PanelistId"], r["ProjectId"], r[joins.BUCKETS]) for r in hot] == [(7, 1, 10)]
+    spread = joins.assemble(base, [("x", side)], hot_key_rows=100)
+    plain = joins.assemble(base, [("x", side)], hot_key_rows=None)
+    assert spread.count() == 3000 + 1000
+    assert as_bag(spread.collect()) == as_bag(plain.collect())

@@ -118,8 +118,9 @@ def test_a_key_holding_a_third_of_the_base_is_spread(spark):
     base = spark.createDataFrame(rows, "SampleId bigint, PanelistId bigint, ProjectId int, L4 double")
     side = spark.createDataFrame([(7, 1, "a"), (7, 1, "b"), (5, 1, "c")], "PanelistId bigint, ProjectId int, s string")
     hot = joins.hot_keys(base, hot_key_rows=100).collect()
-    assert [(r["PanelistId"], r["ProjectId"], r[joins.BUCKETS]) for r in hot] == [(7, 1, 10)]
+    assert [(r["PanelistId"], r["ProjectId"], r[joins.BUCKETS]) for r in hot] == [(7, 1, 11)]
     spread = joins.assemble(base, [("x", side)], hot_key_rows=100)
     plain = joins.assemble(base, [("x", side)], hot_key_rows=None)
-    assert spread.count() == 3000 + 1000
+    # 1001 rows of the hot key (row 7 among them) match twice; the rest once.
+    assert spread.count() == 2 * 1001 + 1999
     assert as_bag(spread.collect()) == as_bag(plain.collect())

@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage or export data "
@@ -74,14 +76,6 @@ def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     return bool(src.getFileSystem(hadoop_conf).rename(src, jvm.org.apache.hadoop.fs.Path(target)))
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Recursively delete a folder this run created itself."""
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(hadoop_conf).delete(jpath, True))
-
-
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a written folder (no markers, no hidden files)."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.functions.text import normalized_tag
+from panelcraft.functions.time import utc_month
 from panelcraft.operators.tables import rename_all
 from panelcraft.plans.views import load_table
 from panelcraft.schemas import QUESTIONS_TYPED
@@ -65,7 +66,7 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = load_table(spark, data_dir, "questions")
     created = F.to_timestamp(F.col("CreationDate"))
     return (questions.select(
-                F.date_format(created, "yyyy-MM").alias("month"),
+                utc_month(created).alias("month"),
                 (F.col("ClosedDate") != F.lit(MISSING)).alias("closed"),
                 (F.col("DeletionDate") != F.lit(MISSING)).alias("deleted"),
                 "Score", "AnswerCount")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcraft.functions.time import utc_date
 from panelcraft.schemas import RESPONSES
 
 BATCH_ID = "batch_id"
@@ -62,7 +63,7 @@ def latest_submissions(feed: DataFrame) -> DataFrame:
 def block_day_counts(feed: DataFrame, resend_delay: str = "1 day") -> DataFrame:
     """Streaming: distinct submissions per (ProjectId, Block, UTC day of SubmittedAt)."""
     distinct = feed.withWatermark("LoadedAt", resend_delay).dropDuplicates(feed.columns)
-    return (distinct.groupBy("ProjectId", "Block", F.to_date("SubmittedAt").alias("day"))
+    return (distinct.groupBy("ProjectId", "Block", utc_date(F.col("SubmittedAt")).alias("day"))
             .agg(F.count(F.lit(1)).alias("submissions")))
 
 

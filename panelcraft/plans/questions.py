@@ -40,6 +40,11 @@ def load_question_tags(spark: SparkSession, path: str, preview_rows: int = 5) ->
     return tags
 
 
+def renamed_question_tags(spark: SparkSession, data_dir: str, names=("id", "tag")) -> DataFrame:
+    """The question-tag table with its columns renamed by position."""
+    return rename_all(load_table(spark, data_dir, "question_tags"), list(names))
+
+
 def question_tag_pairs(question_tags: DataFrame) -> DataFrame:
     """Distinct (Id, normalised tag) pairs; null and empty tags dropped."""
     return (question_tags.select("Id", normalized_tag(F.col("Tag")).alias("tag"))

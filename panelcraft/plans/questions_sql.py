@@ -31,3 +31,5 @@ WITH p AS ({_TAG_PAIRS})
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
 FROM p a JOIN p b ON a.Id = b.Id AND a.tag < b.tag GROUP BY 1, 2
 """
+
+RENAMED_TAGS_SQL = "SELECT Id AS id, Tag AS tag FROM question_tags"

@@ -33,3 +33,14 @@ def test_key_condition_never_matches_nulls(spark):
     a = spark.createDataFrame([(1, 1), (None, 1)], "PanelistId bigint, ProjectId int")
     b = spark.createDataFrame([(1, 1), (None, 1)], "PanelistId bigint, ProjectId int")
     assert a.join(b, key_condition(a, b), "inner").count() == 1
+
+
+def test_rename_needs_one_name_per_column(spark):
+    import pytest
+
+    from panelcraft.operators.tables import rename_all
+
+    df = spark.createDataFrame([(1, "a")], "Id bigint, Tag string")
+    assert rename_all(df, ["id", "tag"]).columns == ["id", "tag"]
+    with pytest.raises(ValueError):
+        rename_all(df, ["id"])

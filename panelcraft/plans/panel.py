@@ -354,3 +354,31 @@ def key_duplicates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE_S
 
 def side_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_duplicates(load_panel_views(spark, data_dir))
+
+
+# ---------------------------------------------------------------- response quality
+
+def response_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, block and status, the latest submissions in that status.
+
+    Built on the latest submission per (PanelistId, ProjectId, Block), so a
+    resubmission moves a panelist from one status to another instead of
+    counting twice; rows without a key are left out.
+    """
+    latest, _ = latest_responses(load_table(spark, data_dir, "responses"))
+    return latest.groupBy("ProjectId", "Block", "Status").agg(F.count(F.lit(1)).alias("submissions"))
+
+
+def response_load_delays(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:
+    """Per project and block: rows, rows loaded more than ``late_after_hours``
+    after submission, and the largest load delay in hours.
+
+    Sizes the lateness a streaming consumer of the feed must tolerate.
+    """
+    responses = load_table(spark, data_dir, "responses")
+    delay_hours = (F.unix_micros(F.col("LoadedAt")) - F.unix_micros(F.col("SubmittedAt"))) / F.lit(3_600_000_000)
+    return (responses.select("ProjectId", "Block", delay_hours.alias("__delay"))
+            .groupBy("ProjectId", "Block").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count(F.when(F.col("__delay") > late_after_hours, 1)).alias("late_rows"),
+                F.max("__delay").alias("max_delay_hours")))

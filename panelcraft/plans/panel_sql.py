@@ -178,3 +178,15 @@ WIDE_RECORD_CLEANED_SQL = wide_record_sql(NINE_SIDES, {
     **{b: f"(SELECT * EXCLUDE (Block) FROM ({_LATEST_RESPONSES}) WHERE Block = '{b}')" for b in RESPONSE_BLOCKS},
     "sd": f"({SAMPLING_CLEAN_SQL})",
 })
+
+RESPONSE_STATUS_FUNNEL_SQL = f"""
+SELECT ProjectId, Block, Status, count(*) AS submissions
+FROM ({RESPONSE_LATEST_SQL}) GROUP BY ALL
+"""
+
+RESPONSE_LOAD_DELAYS_SQL = """
+SELECT ProjectId, Block, count(*) AS "rows",
+       count(*) FILTER (WHERE (epoch_us(LoadedAt) - epoch_us(SubmittedAt)) / 3600000000.0 > 24) AS late_rows,
+       max((epoch_us(LoadedAt) - epoch_us(SubmittedAt)) / 3600000000.0) AS max_delay_hours
+FROM responses GROUP BY ALL
+"""

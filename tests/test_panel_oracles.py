@@ -44,6 +44,8 @@ CASES = [
     (panel.response_block_pivot, panel_sql.RESPONSE_BLOCK_PIVOT_SQL),
     (panel.panel_side_match_rates, panel_sql.SIDE_MATCH_RATES_SQL),
     (panel.side_key_duplicates, panel_sql.SIDE_KEY_DUPLICATES_SQL),
+    (panel.response_status_funnel, panel_sql.RESPONSE_STATUS_FUNNEL_SQL),
+    (panel.response_load_delays, panel_sql.RESPONSE_LOAD_DELAYS_SQL),
     (questions.renamed_question_tags, questions_sql.RENAMED_TAGS_SQL),
     (questions.tag_counts, questions_sql.TAG_COUNTS_SQL),
     (questions.questions_with_tags, questions_sql.QUESTIONS_WITH_TAGS_SQL),

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from panelcraft import session
 from panelcraft.operators import tables
 from panelcraft.plans.panel import log_schemas, panel_pivot_of, wide_record
+from panelcraft.plans.views import load_panel_views, load_table
 from panelcraft.schemas import BASE_VIEW, NINE_SIDES, PANEL_SAMPLE, side_schema
 from panelcraft.sources.csv import read_csv, register_csv_views, write_csv
 
@@ -93,3 +94,22 @@ def export_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     if not session.rename_path(spark, staging, path):
         raise RuntimeError(f"could not move the new export into {path}")
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Jobs over the stored tables that export a result and return the rows read
+# back; each writes a fresh folder below the shared checkpoint folder.
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base sample exported as one headered CSV part and read back."""
+    return export_csv(spark, load_table(spark, data_dir, "panel_sample"), session.new_work_dir(spark, "csv-sink"))
+
+
+def single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base sample exported as exactly one Parquet file and read back."""
+    return export_single_file(spark, load_table(spark, data_dir, "panel_sample"),
+                              session.new_work_dir(spark, "single-file"), files=1)
+
+
+def wide_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-side panel record exported as Parquet and read back."""
+    return export_table(spark, wide_record(load_panel_views(spark, data_dir)), session.new_work_dir(spark, "wide-export"))

@@ -11,6 +11,7 @@ from compare import as_bag, diff_bags, duckdb_rows
 from panelcraft.plans import (
     documents,
     documents_sql,
+    exports,
     panel,
     panel_sql,
     questions,
@@ -84,3 +85,18 @@ def test_wide_record_equals_sql(spark, sf):
     assert result.columns == names
     a, b = as_bag(result.collect()), as_bag(expected)
     assert a == b, diff_bags(a, b)
+
+
+@pytest.mark.parametrize("job", [exports.csv_sink, exports.single_file_export])
+def test_exports_read_back_every_row(spark, sf, job):
+    names, expected = duckdb_rows(sf, panel_sql.SELECT_ALL_SQL)
+    result = job(spark, sf)
+    assert result.columns == names
+    assert as_bag(result.collect()) == as_bag(expected)
+
+
+def test_wide_record_export_reads_back_the_record(spark, sf):
+    names, expected = duckdb_rows(sf, panel_sql.WIDE_RECORD_SQL)
+    result = exports.wide_record_export(spark, sf)
+    assert result.columns == names
+    assert as_bag(result.collect()) == as_bag(expected)

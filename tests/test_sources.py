@@ -94,6 +94,7 @@ def test_jdbc_snapshot_reads_the_committed_copy(spark):
 
 
 def test_connection_settings_come_from_the_session(spark):
+    # A made-up address and user name, for the test only.
     spark.conf.set(jdbc.CONF_PREFIX + "url", "jdbc:derby:memory:x")
     spark.conf.set(jdbc.CONF_PREFIX + "user", "reader")
     try:

@@ -48,11 +48,48 @@ def normalize(value, digits: int = 9):
     return value
 
 
-def as_bag(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(normalize(v, digits) for v in row) for row in rows)
+class Bag(Counter):
+    """A multiset of normalised rows.  Two bags are equal when their rows pair
+    up with every float within a relative 1e-9 (rounding decimal digits
+    alone would split values that straddle a rounding boundary)."""
+
+    def __eq__(self, other) -> bool:
+        if not isinstance(other, Counter):
+            return NotImplemented
+        if Counter.__eq__(self, other):
+            return True
+        left = sorted(self.elements(), key=_sort_key)
+        right = sorted(other.elements(), key=_sort_key)
+        return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+
+    __hash__ = None
+
+
+def _coarse(value):
+    if isinstance(value, float):
+        return ("f", float(f"{value:.5g}"))
+    if isinstance(value, tuple):
+        return ("t", tuple(_coarse(v) for v in value))
+    return ("n", "") if value is None else (type(value).__name__, value)
+
+
+def _sort_key(row):
+    return repr(_coarse(row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def as_bag(rows, digits: int = 17) -> Bag:
+    return Bag(tuple(normalize(v, digits) for v in row) for row in rows)
 
 
 def diff_bags(actual: Counter, expected: Counter, limit: int = 5) -> str:
-    missing = list((expected - actual).items())[:limit]
-    extra = list((actual - expected).items())[:limit]
+    missing = list((Counter(expected) - Counter(actual)).items())[:limit]
+    extra = list((Counter(actual) - Counter(expected)).items())[:limit]
     return f"missing {missing}\nextra {extra}"

@@ -267,6 +267,30 @@ def sampling_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sampling(load_table(spark, data_dir, "sampling"))
 
 
+def latest_blocks_by_key(responses: DataFrame, blocks: Sequence[str] = RESPONSE_BLOCKS) -> DataFrame:
+    """One row per non-null (PanelistId, ProjectId): for each block a struct
+    holding that block's latest submission (its columns without Block), null
+    when the key has none.
+
+    A single aggregation over the stacked responses picks every block's
+    latest row at once: the table is read and shuffled once, instead of once
+    per block.
+    """
+    keyed, _ = dedup.split_keyed(responses, KEYS)
+    order = ["SubmittedAt", "LoadedAt"]
+    rest = [c for c in responses.columns if c not in KEYS and c not in order and c != "Block"]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    best = keyed.groupBy(*KEYS).agg(
+        *[F.max(F.when(F.col("Block") == F.lit(b), packed)).alias(f"__{b}") for b in blocks])
+    view_columns = [c for c in responses.columns if c != "Block"]
+    return best.select(*KEYS, *[
+        F.when(F.col(f"__{b}").isNotNull(),
+               F.struct(*[F.col(k) if k in KEYS else F.col(f"__{b}.{k}") for k in view_columns]))
+        .alias(b)
+        for b in blocks
+    ])
+
+
 def cleaned_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The ten views over cleaned inputs."""
     responses = load_table(spark, data_dir, "responses")
@@ -279,19 +303,31 @@ def cleaned_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def panel_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine-side record over the cleaned inputs."""
-    return wide_record(cleaned_views(spark, data_dir))
+    """The nine-side record over the cleaned inputs.
+
+    After cleaning, each response block holds at most one row per key, so the
+    eight blocks arrive as one row per key (one scan and one aggregation of
+    the responses) and join the base once; sampling, which may still hold
+    several rows per key, joins as its own side.
+    """
+    base = dedup_base(load_table(spark, data_dir, "panel_sample"))
+    blocks = latest_blocks_by_key(load_table(spark, data_dir, "responses"))
+    sampling = clean_sampling(load_table(spark, data_dir, "sampling"))
+    return joins.assemble(base, [("__blocks", blocks, "columns"), (SAMPLING_VIEW, sampling, "struct")], KEYS)
 
 
 def response_block_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (PanelistId, ProjectId), the latest Score of each response block side by side."""
+    """Per (PanelistId, ProjectId), the latest Score of each response block side by side.
+
+    One aggregation: for every block, the greatest (SubmittedAt, LoadedAt,
+    Score) among the key's rows of that block.
+    """
     responses = load_table(spark, data_dir, "responses")
     keyed, _ = dedup.split_keyed(responses, KEYS)
-    latest = dedup.latest_per_key(
-        keyed.select("PanelistId", "ProjectId", "Block", "SubmittedAt", "LoadedAt", "Score"),
-        ["PanelistId", "ProjectId", "Block"], ["SubmittedAt", "LoadedAt", "Score"])
-    cells = [F.max(F.when(F.col("Block") == F.lit(b), F.col("Score"))).alias(b) for b in RESPONSE_BLOCKS]
-    return latest.groupBy(*KEYS).agg(*cells)
+    latest = [F.max(F.when(F.col("Block") == F.lit(b), F.struct("SubmittedAt", "LoadedAt", "Score"))).alias(b)
+              for b in RESPONSE_BLOCKS]
+    best = keyed.groupBy(*KEYS).agg(*latest)
+    return best.select(*KEYS, *[F.col(f"{b}.Score").alias(b) for b in RESPONSE_BLOCKS])
 
 
 # ---------------------------------------------------------------- profiling

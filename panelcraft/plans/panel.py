@@ -366,30 +366,33 @@ def panel_side_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_match_rates(base, matches)
 
 
-def key_duplicates(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE_SIDES) -> DataFrame:
-    """Per side, each key (nulls grouped together) held by two or more rows.
-
-    ``copies`` counts the key's rows; ``exact_copies`` counts its rows equal in
-    every column to another of its rows.
+def key_duplicates(side: DataFrame, side_name, columns: Sequence[str]) -> DataFrame:
+    """Keys (nulls grouped together) held by two or more rows of a side.
+
+    ``side_name`` is a literal name or a column naming the side of each row
+    (for several sides stacked in one table).  ``copies`` counts the key's
+    rows; ``exact_copies`` counts its rows equal in every column to another
+    of its rows.  Rows are first counted per distinct row, partially
+    aggregated, so repeated rows never travel one by one.
     """
-    reports = []
-    for name in sides:
-        side = views[name]
-        exact = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias("__n"))
-        per_key = exact.groupBy(*KEYS).agg(
-            F.sum("__n").cast("long").alias("copies"),
-            F.sum(F.when(F.col("__n") >= 2, F.col("__n")).otherwise(0)).cast("long").alias("exact_copies"),
-        )
-        reports.append(per_key.where(F.col("copies") >= 2)
-                       .select(F.lit(name).alias("side"), *KEYS, "copies", "exact_copies"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    name = F.lit(side_name) if isinstance(side_name, str) else side_name
+    exact = side.select(name.alias("side"), *columns).groupBy("side", *columns).agg(
+        F.count(F.lit(1)).alias("__n"))
+    per_key = exact.groupBy("side", *KEYS).agg(
+        F.sum("__n").cast("long").alias("copies"),
+        F.sum(F.when(F.col("__n") >= 2, F.col("__n")).otherwise(0)).cast("long").alias("exact_copies"),
+    )
+    return per_key.where(F.col("copies") >= 2).select("side", *KEYS, "copies", "exact_copies")
 
 
 def side_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_duplicates(load_panel_views(spark, data_dir))
+    """Repeated keys of the nine sides: the eight response blocks in one pass
+    over the stacked responses (the block names the side), then sampling."""
+    responses = load_table(spark, data_dir, "responses").where(F.col("Block").isin(*RESPONSE_BLOCKS))
+    block_columns = [c for c in responses.columns if c != "Block"]
+    sampling = load_table(spark, data_dir, "sampling")
+    return key_duplicates(responses, F.col("Block"), block_columns).unionByName(
+        key_duplicates(sampling, SAMPLING_VIEW, sampling.columns))
 
 
 # ---------------------------------------------------------------- response quality

@@ -124,3 +124,12 @@ def test_a_key_holding_a_third_of_the_base_is_spread(spark):
     # 1001 rows of the hot key (row 7 among them) match twice; the rest once.
     assert spread.count() == 2 * 1001 + 1999
     assert as_bag(spread.collect()) == as_bag(plain.collect())
+
+
+def test_cleaned_record_equals_the_general_assembly(spark, sf):
+    from panelcraft.plans import panel
+
+    general = panel.wide_record(panel.cleaned_views(spark, sf), hot_key_rows=None)
+    fused = panel.panel_join_latest(spark, sf)
+    assert fused.columns == general.columns
+    assert as_bag(fused.collect()) == as_bag(general.collect())

@@ -11,12 +11,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (runtime coalescing and
-# skew splitting), UTC as the session time zone (timestamps are instants).
+# Settings the jobs are designed for: adaptive execution (runtime coalescing
+# and skew splitting), broadcasts decided only on sizes measured at run time
+# (the static planner estimates sizes from files and never broadcasts), and
+# UTC as the session time zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -53,8 +53,8 @@ GROUP_AVG_SQL = "SELECT PanelistId, ProjectId, avg(L4) AS avg_L4 FROM panel_samp
 MEAN_L4_PIVOT_SQL = (f"SELECT PanelistId, {_pivot_cells((None,) + PROJECTS)} "
                      "FROM panel_sample GROUP BY PanelistId")
 
-MEAN_L4_PIVOT_BATCH_SQL = (f"SELECT r.run, p.* FROM ({MEAN_L4_PIVOT_SQL}) p "
-                           "CROSS JOIN (VALUES (1), (2)) AS r(run)")
+MEAN_L4_PIVOT_BATCH_SQL = (f"SELECT 1 AS run, p.* FROM ({MEAN_L4_PIVOT_SQL}) p "
+                           f"UNION ALL SELECT 2 AS run, p.* FROM ({MEAN_L4_PIVOT_SQL}) p")
 
 FIXED_PROJECT_PIVOT_SQL = (f"SELECT PanelistId, {_pivot_cells((17, 50, 1, 2, 3))} "
                            "FROM panel_sample GROUP BY PanelistId")

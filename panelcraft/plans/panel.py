@@ -64,12 +64,14 @@ def pivot_batch(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
 
     Each run reads the shared session views by name; the runs are combined
     into one plan tagged by run number, so one action waits for all of them.
+    The project values are discovered once, from the shared base view.
     """
     register_views(load_panel_views(spark, data_dir))
+    values = pivot.discover_values(spark.table(BASE_VIEW), "ProjectId")
     results = []
     for _ in range(runs):
         shared = {name: spark.table(name) for name in (BASE_VIEW, *NINE_SIDES)}
-        results.append(panel_pivot_of(shared))
+        results.append(panel_pivot_of(shared, values))
     return tables.tag_runs(results)
 
 

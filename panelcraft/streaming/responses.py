@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcraft.functions.time import utc_date
 from panelcraft.schemas import RESPONSES
+from panelcraft.session import path_exists
 
 BATCH_ID = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,6 +88,8 @@ def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
 def current_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The newest version of every key in a change table (an empty result when nothing was written)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
     changes = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/{BATCH_ID}=*")
     rest = [c for c in schema.fieldNames() if c not in keys]
     newest = changes.groupBy(*keys).agg(F.max(F.struct(BATCH_ID, *rest)).alias("__v"))

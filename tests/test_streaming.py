@@ -70,3 +70,12 @@ def test_block_counts_count_resends_once(spark):
         (1, "v1", "2024-01-04"): 1,
         (None, "v3", "2024-01-06"): 1,
     }
+
+
+def test_an_empty_feed_gives_an_empty_state(spark):
+    root = new_work_dir(spark, "stream")
+    landing = f"{root}/landing"
+    spark.createDataFrame([], RESPONSES).write.parquet(landing)
+    state = feed.maintain_latest(spark, landing, f"{root}/table", f"{root}/checkpoint")
+    assert state.count() == 0
+    assert state.schema == RESPONSES

@@ -31,6 +31,9 @@ from panelcraft.schemas import RESPONSES
 from panelcraft.session import path_exists
 
 BATCH_ID = "batch_id"
+
+# Timestamps rendered to the microsecond, so rows differing only there stay apart.
+MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -62,8 +65,18 @@ def latest_submissions(feed: DataFrame) -> DataFrame:
 
 
 def block_day_counts(feed: DataFrame, resend_delay: str = "1 day") -> DataFrame:
-    """Streaming: distinct submissions per (ProjectId, Block, UTC day of SubmittedAt)."""
-    distinct = feed.withWatermark("LoadedAt", resend_delay).dropDuplicates(feed.columns)
+    """Streaming: distinct submissions per (ProjectId, Block, UTC day of SubmittedAt).
+
+    A row is identified by the SHA-256 digest of its JSON rendering (every
+    column, nulls included), so the de-duplication state holds a 32-byte
+    digest and a timestamp per row instead of the row's free text.
+    """
+    rendering = F.to_json(F.struct(*[F.col(c) for c in feed.columns]),
+                          {"ignoreNullFields": "false", "timestampFormat": MICROS_TIMESTAMP})
+    digest = F.sha2(rendering, 256)
+    distinct = (feed.withColumn("__row", digest)
+                .withWatermark("LoadedAt", resend_delay)
+                .dropDuplicates(["__row", "LoadedAt"]))
     return (distinct.groupBy("ProjectId", "Block", utc_date(F.col("SubmittedAt")).alias("day"))
             .agg(F.count(F.lit(1)).alias("submissions")))
 

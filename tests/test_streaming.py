@@ -79,3 +79,17 @@ def test_an_empty_feed_gives_an_empty_state(spark):
     state = feed.maintain_latest(spark, landing, f"{root}/table", f"{root}/checkpoint")
     assert state.count() == 0
     assert state.schema == RESPONSES
+
+
+def test_rows_differing_in_microseconds_both_count(spark):
+    root = new_work_dir(spark, "stream")
+    landing = f"{root}/landing"
+    at = dt.datetime(2024, 3, 1, 12, 0, 0, 1)
+    rows = [
+        (1, 1, "v1", "complete", 1, 1, 1, 1.0, "x", at, at),
+        (1, 1, "v1", "complete", 1, 1, 1, 1.0, "x", at + dt.timedelta(microseconds=1), at),
+        (1, 1, "v1", "complete", 1, 1, 1, 1.0, "x", at, at),
+    ]
+    land(spark, landing, rows)
+    counts = feed.maintain_block_counts(spark, landing, f"{root}/table", f"{root}/checkpoint")
+    assert [r.submissions for r in counts.collect()] == [2]

@@ -62,6 +62,7 @@ def answers_long(response_docs: DataFrame) -> DataFrame:
 
 
 def document_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response documents flattened to one row per answered question."""
     return answers_long(load_table(spark, data_dir, "response_docs"))
 
 
@@ -81,4 +82,5 @@ def answer_stats(response_docs: DataFrame) -> DataFrame:
 
 
 def document_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and question code: answers, numeric answers and their mean, text answers."""
     return answer_stats(load_table(spark, data_dir, "response_docs"))

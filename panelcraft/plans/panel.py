@@ -266,6 +266,7 @@ def clean_sampling(sampling: DataFrame) -> DataFrame:
 
 
 def sampling_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling attributes with canonical wave codes and no repeated rows."""
     return clean_sampling(load_table(spark, data_dir, "sampling"))
 
 

@@ -106,6 +106,7 @@ def residuals_of(f: Fit) -> DataFrame:
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid line's label, prediction and residual under the fitted regression."""
     return residuals_of(fit(spark, data_dir))
 
 

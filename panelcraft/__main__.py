@@ -1,6 +1,6 @@
 """Run one job over a folder of stored tables and write its result as Parquet.
 
-    spark-submit --py-files panelcraft.zip -m panelcraft JOB DATA_DIR OUTPUT_DIR
+    spark-submit --py-files panelcraft.zip panelcraft/__main__.py JOB DATA_DIR OUTPUT_DIR
     python -m panelcraft JOB DATA_DIR OUTPUT_DIR
 
 ``python -m panelcraft --list`` names the jobs.  The output folder must not

@@ -171,26 +171,25 @@ def rows_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_l4_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project: rows, distinct panelists, and count, mean, min and max of L4.
 
-    The distinct count is computed by first reducing to distinct
-    (project, panelist) pairs, so no task holds a whole project's panelists.
+    One scan, two aggregations: first per (project, panelist), which makes
+    the panelists distinct and pre-sums the measures, then per project.  No
+    task ever holds a whole project's panelists.
     """
     base = load_table(spark, data_dir, "panel_sample")
-    measures = base.groupBy("ProjectId").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("L4").alias("l4_count"),
-        F.avg("L4").alias("l4_mean"),
-        F.min("L4").alias("l4_min"),
-        F.max("L4").alias("l4_max"),
+    pairs = base.groupBy("ProjectId", "PanelistId").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count("L4").alias("__n"),
+        F.sum("L4").alias("__sum"),
+        F.min("L4").alias("__min"),
+        F.max("L4").alias("__max"),
     )
-    panelists = (base.where(F.col("PanelistId").isNotNull())
-                 .select("ProjectId", "PanelistId").distinct()
-                 .groupBy("ProjectId").agg(F.count(F.lit(1)).alias("panelists")))
-    joined = measures.join(panelists, measures["ProjectId"].eqNullSafe(panelists["ProjectId"]), "left")
-    return joined.select(
-        measures["ProjectId"],
-        "rows",
-        F.coalesce(F.col("panelists"), F.lit(0)).cast("long").alias("panelists"),
-        "l4_count", "l4_mean", "l4_min", "l4_max",
+    return pairs.groupBy("ProjectId").agg(
+        F.sum("__rows").cast("long").alias("rows"),
+        F.count("PanelistId").alias("panelists"),
+        F.sum("__n").cast("long").alias("l4_count"),
+        F.try_divide(F.sum("__sum"), F.sum("__n")).alias("l4_mean"),
+        F.min("__min").alias("l4_min"),
+        F.max("__max").alias("l4_max"),
     )
 
 

@@ -59,6 +59,31 @@ def read_table(
                            upperBound=upper_bound, numPartitions=num_partitions, properties=props)
 
 
+def column_bounds(spark: SparkSession, url: str, table: str, column: str,
+                  properties: Mapping[str, str] | None = None) -> tuple[int, int] | None:
+    """(minimum, maximum) of a numeric column, asked of the database in one
+    small query (the column is quoted the ANSI way); None for an empty table."""
+    quoted = '"' + column.replace('"', '""') + '"'
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds",
+        properties=dict(properties or {})).first()
+    if bounds is None or bounds[0] is None:
+        return None
+    return int(bounds[0]), int(bounds[1])
+
+
+def read_table_in_ranges(spark: SparkSession, url: str, table: str, column: str, partitions: int,
+                         properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a whole table in ``partitions`` parallel ranges of a numeric column
+    whose bounds are looked up first; every row is read exactly once."""
+    bounds = column_bounds(spark, url, table, column, properties)
+    if bounds is None:
+        return read_table(spark, url, table, properties)
+    lower, upper = bounds
+    return read_table(spark, url, table, properties, partition_column=column, lower_bound=lower,
+                      upper_bound=max(upper, lower + 1), num_partitions=partitions)
+
+
 def write_table(
     df: DataFrame,
     url: str,

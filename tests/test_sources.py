@@ -81,6 +81,17 @@ def test_jdbc_partitioned_read_returns_every_row_once(spark):
     assert as_bag(ranged.collect()) == as_bag(df.collect())
 
 
+def test_jdbc_read_in_looked_up_ranges(spark):
+    rows = [(i if i % 5 else None, f"r{i}") for i in range(-50, 300)]
+    df = spark.createDataFrame(rows, "k bigint, name string")
+    url, props = _derby()
+    jdbc.write_table(df, url, "t", props)
+    assert jdbc.column_bounds(spark, url, "t", "k", props) == (-49, 299)
+    ranged = jdbc.read_table_in_ranges(spark, url, "t", "k", 3, props)
+    assert ranged.rdd.getNumPartitions() == 3
+    assert as_bag(ranged.collect()) == as_bag(df.collect())
+
+
 def test_jdbc_snapshot_reads_the_committed_copy(spark):
     df = spark.createDataFrame(ODD_TEXT_ROWS, ODD_SCHEMA)
     url, props = _derby()

@@ -82,11 +82,14 @@ def block_day_counts(feed: DataFrame, resend_delay: str = "1 day") -> DataFrame:
 
 
 def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``table_dir/batch_id=<n>`` (idempotently).
 
     With ``available_now`` the query processes everything that has landed and
-    stops; otherwise it keeps running.
+    stops; otherwise it keeps running.  ``state_partitions`` sets how many
+    partitions the state is split into when the checkpoint is first created
+    (size it to the state, like shuffle partitions); a restarted query keeps
+    the count recorded in its checkpoint.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH_ID}={batch_id}"))
@@ -95,7 +98,16 @@ def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The query takes a copy of the session settings when it starts.
+    spark = updates.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -118,17 +130,21 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def maintain_latest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def maintain_latest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                    state_partitions: int | None = None) -> DataFrame:
     """Bring the latest-submission table up to date with the landed feed and return it."""
     use_rocksdb_state(spark)
-    query = run_to_table(latest_submissions(response_feed(spark, landing_dir)), table_dir, checkpoint_dir)
+    query = run_to_table(latest_submissions(response_feed(spark, landing_dir)), table_dir, checkpoint_dir,
+                         state_partitions=state_partitions)
     query.awaitTermination()
     return current_state(spark, table_dir, LATEST_SCHEMA, ["PanelistId", "ProjectId", "Block"])
 
 
-def maintain_block_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def maintain_block_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                          state_partitions: int | None = None) -> DataFrame:
     """Bring the per-day submission counts up to date with the landed feed and return them."""
     use_rocksdb_state(spark)
-    query = run_to_table(block_day_counts(response_feed(spark, landing_dir)), table_dir, checkpoint_dir)
+    query = run_to_table(block_day_counts(response_feed(spark, landing_dir)), table_dir, checkpoint_dir,
+                         state_partitions=state_partitions)
     query.awaitTermination()
     return current_state(spark, table_dir, COUNTS_SCHEMA, ["ProjectId", "Block", "day"])

@@ -93,3 +93,13 @@ def test_rows_differing_in_microseconds_both_count(spark):
     land(spark, landing, rows)
     counts = feed.maintain_block_counts(spark, landing, f"{root}/table", f"{root}/checkpoint")
     assert [r.submissions for r in counts.collect()] == [2]
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    root = new_work_dir(spark, "stream")
+    landing = f"{root}/landing"
+    land(spark, landing, FIRST)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    state = feed.maintain_latest(spark, landing, f"{root}/table", f"{root}/checkpoint", state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert state.count() == 2

@@ -77,10 +77,12 @@ def test_job_equals_sql(spark, data_root, folder, job, sql):
     assert a == b, diff_bags(a, b)
 
 
-def test_wide_record_equals_sql(spark, sf):
+@pytest.mark.parametrize("hot_key_rows", [None, 200])
+def test_wide_record_equals_sql(spark, sf, hot_key_rows):
+    """With and without spreading the keys that hold 200 or more base rows."""
     from panelcraft.plans.views import load_panel_views
 
-    result = panel.wide_record(load_panel_views(spark, sf))
+    result = panel.wide_record(load_panel_views(spark, sf), hot_key_rows=hot_key_rows)
     names, expected = duckdb_rows(sf, panel_sql.WIDE_RECORD_SQL)
     assert result.columns == names
     a, b = as_bag(result.collect()), as_bag(expected)

@@ -7,6 +7,7 @@ files survive the loss of any executor and every executor can read them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder, also set as the one Spark writes checkpoints to.
+
+    A session on a single machine that names none gets a temporary folder; on
+    a cluster that is an error.
+    """
+    context = spark.sparkContext
+    unset = not (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir())
+    if unset and context.master.split("[")[0] == "local":
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="checkpoints-"))
+    root = checkpoint_root(spark)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 1_000_000
 BLOCK_WORDS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -160,7 +160,8 @@ class LineIndex:
         return self._strip(docs, keys, _owners(self.references()))
 
     def _strip(self, docs: DataFrame, keys: DataFrame, owners: DataFrame) -> DataFrame:
-        lost = keys.join(owners, "key").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
+        # Written first, so that Spark may split the join for a line that very many documents hold.
+        lost = keys.join(owners.checkpoint(), "key").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
         joined = docs.drop("lost").join(lost, "doc_id", "left").withColumn("stripped", _without(self.least_chars))
         columns = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped", "lost", "stripped")]
         return joined.select(*(F.col(f"`{name}`") for name in columns), "stripped.*")

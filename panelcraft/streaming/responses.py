@@ -64,19 +64,19 @@ def latest_submissions(feed: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in feed.columns])
 
 
-def block_day_counts(feed: DataFrame, resend_delay: str = "1 day") -> DataFrame:
+def block_day_counts(feed: DataFrame) -> DataFrame:
     """Streaming: distinct submissions per (ProjectId, Block, UTC day of SubmittedAt).
 
     A row is identified by the SHA-256 digest of its JSON rendering (every
     column, nulls included), so the de-duplication state holds a 32-byte
-    digest and a timestamp per row instead of the row's free text.
+    digest per row instead of the row's free text.  Nothing bounds how late a
+    row or its resend may arrive, so no watermark drops rows or digests.
     """
     rendering = F.to_json(F.struct(*[F.col(c) for c in feed.columns]),
                           {"ignoreNullFields": "false", "timestampFormat": MICROS_TIMESTAMP})
     digest = F.sha2(rendering, 256)
     distinct = (feed.withColumn("__row", digest)
-                .withWatermark("LoadedAt", resend_delay)
-                .dropDuplicates(["__row", "LoadedAt"]))
+                .dropDuplicates(["__row"]))
     return (distinct.groupBy("ProjectId", "Block", utc_date(F.col("SubmittedAt")).alias("day"))
             .agg(F.count(F.lit(1)).alias("submissions")))
 

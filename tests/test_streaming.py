@@ -103,3 +103,15 @@ def test_state_partitions_apply_to_the_query_only(spark):
     state = feed.maintain_latest(spark, landing, f"{root}/table", f"{root}/checkpoint", state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert state.count() == 2
+
+
+def test_an_arrival_month_in_many_files_counts_in_full(spark):
+    root = new_work_dir(spark, "stream")
+    landing, table, checkpoint = f"{root}/landing", f"{root}/table", f"{root}/checkpoint"
+    # Made-up rows, loaded over 40 days in no order of the files, each one sent twice.
+    rows = [(i, 1, "v1", "complete", 1, i % 7, 1, 1.0, None, ts(i % 5), ts(6 + i * 17 % 40)) for i in range(480)]
+    spark.createDataFrame(rows, RESPONSES).repartition(48, "PanelistId").write.mode("append").parquet(landing)
+    feed.maintain_block_counts(spark, landing, table, checkpoint)
+    spark.createDataFrame(rows[::-1], RESPONSES).repartition(20, "LoadedAt").write.mode("append").parquet(landing)
+    counts = feed.maintain_block_counts(spark, landing, table, checkpoint)
+    assert sorted(r.submissions for r in counts.collect()) == [96] * 5

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcraft.plans.views import load_table
+from panelcraft.session import ensure_checkpoint_dir, new_work_dir
 from panelcraft.sources.libsvm import dense_features, feature_width, invalid_lines, parse_lines
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,8 @@ def fit(spark: SparkSession, data_dir: str) -> Fit:
         model = estimator.fit(persisted)
     finally:
         persisted.unpersist()
+    if model.summary.totalIterations >= MAX_ITER:
+        log.warning("the solver stopped at its limit of %d iterations", MAX_ITER)
     return Fit(model, training, width)
 
 
@@ -152,5 +155,16 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid LIBSVM lines as labelled sparse rows."""
-    return parse_lines(load_table(spark, data_dir, "libsvm_lines"))
+    """Valid LIBSVM lines as labelled sparse rows.
+
+    Invalid lines are set aside with their ids and reasons in a folder below the
+    checkpoint folder, named in the job log.  The feature width, the same for
+    all rows, is in the metadata of column indices.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = load_table(spark, data_dir, "libsvm_lines")
+    aside = new_work_dir(spark, "libsvm-quarantine")
+    invalid_lines(lines).write.parquet(aside)
+    log.warning("invalid LIBSVM lines: %s", aside)
+    parsed = parse_lines(lines)
+    return parsed.withMetadata("indices", {"num_features": feature_width(parsed)})

@@ -3,7 +3,8 @@ lines that cannot be parsed.
 
 A line is trimmed and split on spaces or tabs.  A valid line is a numeric
 label followed by ``index:value`` pairs with integer indices of 1 or more,
-strictly increasing, and numeric values.  Parsing and validation are plain
+strictly increasing, and numeric values.  An index beyond the range of an
+integer is a bad pair.  Parsing and validation are plain
 column expressions (regular expressions and higher-order array functions),
 so they run inside Spark's generated code with no Python in the loop.
 """
@@ -29,13 +30,14 @@ def _analysed(lines: DataFrame, line_col: str) -> DataFrame:
     # Every check but the order of indices is a regular expression over the
     # whole line, compiled once and run in generated code.
     first_token = F.regexp_extract(line, r"^[^ \t]+", 0)
-    well_formed = line.rlike(rf"^[^ \t]+([ \t]+{INTEGER}:{NUMBER})*$")
+    # Possessive: a line of any length is matched without recursion.
+    well_formed = line.rlike(rf"^[^ \t]+([ \t]+{INTEGER}:{NUMBER})*+$")
     index_below_one = line.rlike(r"[ \t](-[0-9]+|[+]?0+):")
     tokens = F.split(line, r"[ \t]+")
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
     staged = staged.withColumn("__tokens", F.when(line != F.lit(""), tokens))
     staged = staged.withColumn(
-        "__indices", F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("long")))
+        "__indices", F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("int")))
     staged = staged.withColumn(
         "__values", F.transform(pairs, lambda t: F.substring_index(t, ":", -1).try_cast("double")))
     m = F.size("__indices")
@@ -46,7 +48,7 @@ def _analysed(lines: DataFrame, line_col: str) -> DataFrame:
     reason = (F.when(line == F.lit(""), F.lit("empty"))
               .when(line.startswith("#"), F.lit("comment"))
               .when(~first_token.rlike(f"^{NUMBER}$"), F.lit("bad_label"))
-              .when(~well_formed, F.lit("bad_pair"))
+              .when(~well_formed | F.exists("__indices", lambda i: i.isNull()), F.lit("bad_pair"))
               .when(index_below_one, F.lit("bad_index"))
               .when(~F.forall(steps, lambda ok: ok), F.lit("unordered")))
     return staged.withColumn("__reason", reason)
@@ -64,7 +66,7 @@ def parse_lines(lines: DataFrame, id_col: str = "line_id", line_col: str = "line
     return analysed.where(F.col("__reason").isNull()).select(
         id_col,
         F.col("__tokens")[0].cast("double").alias("label"),
-        F.col("__indices").cast("array<int>").alias("indices"),
+        F.col("__indices").alias("indices"),
         F.col("__values").alias("values"),
     )
 

@@ -180,3 +180,12 @@ def test_dense_features_place_values_by_index(spark):
     dense = libsvm.dense_features(libsvm.parse_lines(lines), 4).select(
         F.col("features")).first().features.toArray().tolist()
     assert dense == [0.0, 5.0, 0.0, -1.0]
+
+
+def test_libsvm_long_lines_and_large_indices(spark):
+    # Made-up lines: one with 20,000 pairs, two with indices that fit no integer.
+    long_line = "1.5 " + " ".join(f"{i}:1" for i in range(1, 20_001))
+    rows = [(1, long_line), (2, "1 3000000000:1"), (3, "1 12345678901234567890:1"), (4, "1 2147483647:1")]
+    lines = spark.createDataFrame(rows, "line_id bigint, line string")
+    assert {r.line_id: r.reason for r in libsvm.invalid_lines(lines).collect()} == {2: "bad_pair", 3: "bad_pair"}
+    assert {r.line_id: len(r.indices) for r in libsvm.parse_lines(lines).collect()} == {1: 20_000, 4: 1}

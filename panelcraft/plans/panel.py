@@ -47,7 +47,7 @@ def log_schemas(views: Mapping[str, DataFrame]) -> None:
 # ---------------------------------------------------------------- assembly
 
 def wide_record(views: Mapping[str, DataFrame], sides: Sequence[str] = NINE_SIDES,
-                layout: str = "struct", hot_key_rows: int | None = joins.DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                layout: str = "struct", hot_key_rows: int | None = joins.PARTITION_SHARE) -> DataFrame:
     """The base left-joined to the given sides, one struct (or prefixed columns) per side."""
     return joins.assemble(views[BASE_VIEW], sides_of(views, sides), KEYS, layout=layout,
                           hot_key_rows=hot_key_rows)
@@ -312,10 +312,12 @@ def panel_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     the responses) and join the base once; sampling, which may still hold
     several rows per key, joins as its own side.
     """
-    base = dedup_base(load_table(spark, data_dir, "panel_sample"))
+    stored = load_table(spark, data_dir, "panel_sample")
+    base = dedup_base(stored)
     blocks = latest_blocks_by_key(load_table(spark, data_dir, "responses"))
     sampling = clean_sampling(load_table(spark, data_dir, "sampling"))
-    return joins.assemble(base, [("__blocks", blocks, "columns"), (SAMPLING_VIEW, sampling, "struct")], KEYS)
+    return joins.assemble(base, [("__blocks", blocks, "columns"), (SAMPLING_VIEW, sampling, "struct")], KEYS,
+                          counted=stored)
 
 
 def response_block_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,26 @@ def test_cleaned_record_equals_the_general_assembly(spark, sf):
     fused = panel.panel_join_latest(spark, sf)
     assert fused.columns == general.columns
     assert as_bag(fused.collect()) == as_bag(general.collect())
+
+
+def test_null_keys_are_spread(spark):
+    # Made-up base: half the rows have no panelist.
+    rows = [(i, None if i % 2 else i, 1) for i in range(4000)]
+    base = spark.createDataFrame(rows, "SampleId bigint, PanelistId bigint, ProjectId int")
+    side = base.select("PanelistId", "ProjectId", "SampleId")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.assemble(base, [(f"s{i}", side) for i in range(3)])
+        parts = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(p["count"] for p in parts) == 4000
+    assert max(p["count"] for p in parts) < 1000
+
+
+def test_hot_keys_by_partition_share(spark):
+    rows = [(1 if i < 1500 else i, 1) for i in range(4000)]
+    hot = joins.hot_keys(spark.createDataFrame(rows, "PanelistId bigint, ProjectId int"), hot_key_rows=joins.PARTITION_SHARE)
+    assert [tuple(r) for r in hot.collect()] == [(1, 1, 3)]

@@ -4,8 +4,10 @@
     python -m panelcraft JOB DATA_DIR OUTPUT_DIR
 
 ``python -m panelcraft --list`` names the jobs.  The output folder must not
-exist.  Jobs over CSV exports, databases, collections and the response feed
-take their inputs as arguments of their functions and are run from Python.
+exist.  Jobs over CSV exports read each export from the folder of its name below
+DATA_DIR, or from where ``--input NAME=PATH`` says.  Jobs over databases,
+collections and the response feed take their inputs as arguments of their
+functions and are run from Python.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import argparse
 import sys
 
 from panelcraft.plans import documents, exports, panel, questions, regression
+from panelcraft.schemas import BASE_VIEW, RESPONSE_BLOCKS, SAMPLING_VIEW
 
 JOBS = {
     "panel-record-latest": panel.panel_join_latest,
@@ -45,17 +48,23 @@ JOBS = {
     "regression-residuals": regression.residuals,
 }
 
+CSV_JOBS = {
+    "pivot-from-csv": exports.pivot_from_csv,
+    "record-from-csv": exports.join_from_csv,
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="panelcraft", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS | CSV_JOBS))
     parser.add_argument("data_dir", nargs="?", help="folder holding the stored tables")
     parser.add_argument("output_dir", nargs="?", help="folder to write the result to (must not exist)")
+    parser.add_argument("--input", action="append", default=[], metavar="NAME=PATH", help="location of one CSV export")
     parser.add_argument("--list", action="store_true", help="name the jobs and stop")
     args = parser.parse_args(argv)
     if args.list:
-        for name in sorted(JOBS):
-            summary = (JOBS[name].__doc__ or "").strip().splitlines()
+        for name, job in sorted((JOBS | CSV_JOBS).items()):
+            summary = (job.__doc__ or "").strip().splitlines()
             print(f"{name}: {summary[0] if summary else ''}")
         return 0
     if not (args.job and args.data_dir and args.output_dir):
@@ -67,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"panelcraft {args.job}").getOrCreate()
     apply_recommended_conf(spark)
-    JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output_dir)
+    source = args.data_dir
+    if args.job in CSV_JOBS:
+        source = {view: f"{source.rstrip('/')}/{view}" for view in (BASE_VIEW, *RESPONSE_BLOCKS, SAMPLING_VIEW)}
+        source |= dict(item.split("=", 1) for item in args.input)
+    (JOBS | CSV_JOBS)[args.job](spark, source).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 

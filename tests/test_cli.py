@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from compare import as_bag, duckdb_rows
 from panelcraft.__main__ import main
-from panelcraft.plans import panel_sql
+from panelcraft.plans import exports, panel_sql
+from panelcraft.plans.views import load_panel_views
 from panelcraft.session import new_work_dir
+from panelcraft.sources.csv import write_csv
 
 
 def test_cli_writes_the_job_result(spark, sf):
@@ -16,3 +18,13 @@ def test_cli_writes_the_job_result(spark, sf):
     assert written.columns == names
     assert as_bag(written.collect()) == as_bag(expected)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cli_joins_csv_exports(spark, sf):
+    root, out = new_work_dir(spark, "cli-csv"), new_work_dir(spark, "cli")
+    views = load_panel_views(spark, sf)
+    for name, view in views.items():
+        write_csv(view, f"{root}/{'elsewhere' if name == 'v1' else name}")
+    assert main(["pivot-from-csv", root, out, "--input", f"v1={root}/elsewhere"]) == 0
+    paths = {name: f"{root}/{'elsewhere' if name == 'v1' else name}" for name in views}
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(exports.pivot_from_csv(spark, paths).collect())

@@ -61,9 +61,12 @@ def fit(docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 20_000, ac
         return None
     each = min(1000, max(1, sample_rows // len(languages)))
     order = F.xxhash64("text")
-    # Spark cuts ranks up to 1,000 inside each task before the shuffle, so a leading language is no burden.
-    first = Window.partitionBy("lang").orderBy("order", "text")
-    sample = known.select("lang", "text", order.alias("order")).withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= each)
+    # Hashes are ranked without their texts, and Spark cuts ranks up to 1,000 inside each task, so a
+    # leading language is no burden.  At most sample_rows hashes are chosen; they fit any executor.
+    hashed = known.select("lang", "text", order.alias("order"))
+    first = Window.partitionBy("lang").orderBy("order")
+    chosen = hashed.select("lang", "order").distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= each)
+    sample = hashed.join(F.broadcast(chosen), ["lang", "order"], "left_semi").dropDuplicates(["lang", "order"])
 
     def features(texts: pd.Series) -> pd.DataFrame:
         counts = [ngrams.slot_counts(text, GRAM, BITS) for text in texts]

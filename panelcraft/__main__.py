@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from panelcraft.plans import documents, exports, panel, questions, regression
+from panelcraft.plans import documents, exports, fieldwork, panel, questions, regression
 from panelcraft.schemas import BASE_VIEW, RESPONSE_BLOCKS, SAMPLING_VIEW
 
 JOBS = {
@@ -46,6 +46,14 @@ JOBS = {
     "libsvm-quarantine": regression.quarantine,
     "regression-report": regression.training_report,
     "regression-residuals": regression.residuals,
+    "regression-penalties": regression.tuned_penalties,
+    "quota-completion": fieldwork.quota_completion,
+    "response-base-share": fieldwork.response_base_share,
+    "weighted-project-means": fieldwork.weighted_project_means,
+    "activity-sessions": fieldwork.activity_sessions,
+    "raked-weights": fieldwork.raked_weights,
+    "answer-sheet-problems": fieldwork.answer_sheet_problems,
+    "store-differences": fieldwork.store_differences,
 }
 
 CSV_JOBS = {

@@ -77,19 +77,13 @@ def feature_width(parsed: DataFrame) -> int:
     return int(row["w"] or 0)
 
 
-def dense_features(parsed: DataFrame, width: int, output_col: str = "features") -> DataFrame:
-    """Add a dense feature vector of ``width``: listed values at their index, zeros elsewhere.
+def sparse_vectors(parsed: DataFrame, width: int, path: str, *kept: str) -> DataFrame:
+    """Parsed rows as MLlib reads them: label and a sparse ``features`` vector of ``width``.
 
-    The absent indices are added with value 0 and all (index, value) entries
-    are sorted by index; no lambda reads the row's arrays, so each row costs
-    one sort of ``width`` entries whatever the plan around it.
+    The rows are written as LIBSVM files to ``path``, a new folder that all executors share.  Columns
+    ``kept``, with few values each, become folders there and stay in the result.
     """
-    from pyspark.ml.functions import array_to_vector
-
-    missing = F.array_except(F.sequence(F.lit(1), F.lit(width)), F.col("indices"))
-    entries = F.arrays_zip(
-        F.concat(F.col("indices"), missing).alias("index"),
-        F.concat(F.col("values"), F.array_repeat(F.lit(0.0), F.size(missing))).alias("value"),
-    )
-    dense = F.array_sort(entries).getField("value")
-    return parsed.withColumn(output_col, array_to_vector(dense))
+    pairs = F.zip_with("indices", "values", lambda index, value: F.concat_ws(":", index, value))
+    lines = parsed.select(*kept, F.concat_ws(" ", F.col("label").cast("string"), pairs).alias("value"))
+    lines.write.partitionBy(*kept).text(path)
+    return parsed.sparkSession.read.format("libsvm").option("numFeatures", str(max(width, 1))).load(path)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("panel_sample", "responses", "sampling", "response_docs", "questions", "question_tags",
-          "libsvm_lines")
+          "libsvm_lines", "questionnaire_items", "answer_sheets")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -12,6 +12,8 @@ from panelcraft.plans import (
     documents,
     documents_sql,
     exports,
+    fieldwork,
+    fieldwork_sql,
     panel,
     panel_sql,
     questions,
@@ -56,6 +58,12 @@ CASES = [
     (documents.document_answer_stats, documents_sql.ANSWER_STATS_SQL),
     (regression.parsed_rows, regression_sql.PARSED_LINES_SQL),
     (regression.quarantine, regression_sql.INVALID_LINES_SQL),
+    (fieldwork.quota_completion, fieldwork_sql.QUOTA_COMPLETION_SQL),
+    (fieldwork.response_base_share, fieldwork_sql.RESPONSE_BASE_SHARE_SQL),
+    (fieldwork.weighted_project_means, fieldwork_sql.WEIGHTED_PROJECT_MEANS_SQL),
+    (fieldwork.activity_sessions, fieldwork_sql.ACTIVITY_SESSIONS_SQL),
+    (fieldwork.answer_sheet_problems, fieldwork_sql.ANSWER_SHEET_PROBLEMS_SQL),
+    (fieldwork.store_differences, fieldwork_sql.STORE_DIFFERENCES_SQL),
 ]
 
 

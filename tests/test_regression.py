@@ -83,3 +83,32 @@ def test_residuals_are_keyed_by_line(spark, sf, fitted):
     res = regression.residuals(spark, sf)
     assert res.count() == len(y)
     assert res.select("line_id").distinct().count() == len(y)
+
+
+def test_penalties_are_tuned_over_all_lines(spark, sf, fitted):
+    """Each pair's error against exact minimisers of the other folds, and one best pair."""
+    f, X, y = fitted
+    fold = np.array([r.line_id % 5 for r in f.training.select("line_id", "label", "indices", "values").collect()])
+    found = regression.tuned_penalties(spark, sf).collect()
+    assert len(found) == 6 and sum(row.best for row in found) == 1
+    assert min(found, key=lambda row: row.rmse).best
+    for row in found:
+        l1, l2 = row.reg_param * row.elastic_net_param, row.reg_param * (1 - row.elastic_net_param) / 2
+        errors = []
+        for k in range(5):
+            beta, intercept = exact_minimiser(X[fold != k], y[fold != k], l1, l2)
+            errors.append(y[fold == k] - X[fold == k] @ beta - intercept)
+        assert row.rmse == pytest.approx(np.sqrt(np.mean(np.concatenate(errors) ** 2)), rel=0.01)
+
+
+def test_returned_coefficients_are_those_of_the_exact_minimiser(spark, sf, fitted):
+    """Order and values of the rows that the jobs return, not only of the model."""
+    _, X, y = fitted
+    beta, intercept = exact_minimiser(X, y)
+    near = lambda got, wanted: abs(got - wanted) <= max(0.01 * abs(wanted), 0.001)
+    rows = {row.term: row.value for row in regression.coefficient_rows(spark, sf).collect()}
+    assert len(rows) == len(beta) + 1 and near(rows["intercept"], intercept)
+    assert all(near(rows[f"f{j}"], b) for j, b in enumerate(beta, start=1))
+    vector = regression.coefficient_vector(spark, sf).first()
+    assert vector.num_features == len(vector.coefficients) == len(beta)
+    assert all(near(got, b) for got, b in zip(vector.coefficients, beta, strict=True))

@@ -175,11 +175,13 @@ def test_libsvm_parse_and_quarantine(spark):
     assert libsvm.feature_width(libsvm.parse_lines(lines)) == 10
 
 
-def test_dense_features_place_values_by_index(spark):
-    lines = spark.createDataFrame([(1, "1 2:5 4:-1")], "line_id bigint, line string")
-    dense = libsvm.dense_features(libsvm.parse_lines(lines), 4).select(
-        F.col("features")).first().features.toArray().tolist()
-    assert dense == [0.0, 5.0, 0.0, -1.0]
+def test_sparse_vectors_keep_values_exactly(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "1 2:5\t4:-0.1"), (2, "-2e-3")], "line_id bigint, line string")
+    vectors = libsvm.sparse_vectors(libsvm.parse_lines(lines), 4, str(tmp_path / "vectors"))
+    found = {row.label: row.features for row in vectors.collect()}
+    assert found[1.0].toArray().tolist() == [0.0, 5.0, 0.0, -0.1] and len(found[1.0].indices) == 2
+    assert found[-0.002].toArray().tolist() == [0.0] * 4
+
 
 
 def test_libsvm_long_lines_and_large_indices(spark):

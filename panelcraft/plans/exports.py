@@ -18,7 +18,7 @@ from panelcraft import session
 from panelcraft.operators import tables
 from panelcraft.plans.panel import log_schemas, panel_pivot_of, wide_record
 from panelcraft.plans.views import load_panel_views, load_table
-from panelcraft.schemas import BASE_VIEW, NINE_SIDES, PANEL_SAMPLE, side_schema
+from panelcraft.schemas import BASE_VIEW, NINE_SIDES, PANEL_SAMPLE, VIEWS_WITHOUT_TEXT, side_schema
 from panelcraft.sources.csv import read_csv, register_csv_views, write_csv
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def panel_schemas(views: Sequence[str]) -> dict[str, T.StructType]:
 
 def csv_views(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read and register the panel CSV exports; each view's schema goes to the log."""
-    views = register_csv_views(spark, paths, panel_schemas(list(paths)))
+    views = register_csv_views(spark, paths, panel_schemas(list(paths)), single_line=VIEWS_WITHOUT_TEXT)
     log_schemas(views)
     return views
 

@@ -97,6 +97,15 @@ def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     return bool(src.getFileSystem(hadoop_conf).rename(src, jvm.org.apache.hadoop.fs.Path(target)))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a written folder (no markers, no hidden files)."""
     jvm = spark.sparkContext._jvm

@@ -105,14 +105,16 @@ def snapshot(
     path: str,
     properties: Mapping[str, str] | None = None,
     view: str | None = None,
+    ranges: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Stage a database table as a headered CSV folder and serve queries from the copy.
 
-    The folder must not exist.  The copy is read from the committed folder
+    With ``ranges``, a numeric column and a number of ranges, the table is read
+    and the folder written in parallel.  The folder must not exist.  The copy is read from the committed folder
     with the source's schema (no inference), and registered as ``view`` when
     given.
     """
-    source = read_table(spark, url, table, properties)
+    source = read_table_in_ranges(spark, url, table, *ranges, properties) if ranges else read_table(spark, url, table, properties)
     write_csv(source, path)
     copy = read_csv(spark, path, schema=source.schema)
     if view is not None:

@@ -5,20 +5,23 @@ Each job keeps its state in Spark's state store, checkpoints its progress in a
 shared folder, and writes every micro-batch's updated rows to a change table
 partitioned by batch id.  A batch replayed after a failure overwrites its own
 partition, so the table holds each batch exactly once; restarting with the
-same checkpoint resumes where the last committed batch ended.  The current
-result is the newest version of every key in the change table.
+same checkpoint resumes where the last committed batch ended.  After each run
+the current state, one row per key, is written beside the changes; the next run
+merges only the changes made since.  Changes up to a written state are no longer
+read, so a retention job may remove them.
 
 * Latest submission: per (PanelistId, ProjectId, Block), the greatest row by
   (SubmittedAt, LoadedAt, other columns), kept in state until the stream ends,
   so a submission loaded weeks late still replaces an earlier one.
 * Submissions per project, block and submission day: exact resends are
-  dropped first.  A resend repeats every column, LoadedAt included, so the
-  de-duplication state is bounded by a watermark on LoadedAt; the counts are
-  keyed by day, a bounded domain, and take late submissions in their day.
+  dropped first, by a digest of the whole row that stays in the state; the
+  counts are keyed by day, a bounded domain, and take late submissions in
+  their day.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcraft.functions.time import utc_date
 from panelcraft.schemas import RESPONSES
-from panelcraft.session import path_exists
+from panelcraft.session import list_folders, path_exists
 
 BATCH_ID = "batch_id"
+STATE = "state"
 
 # Timestamps rendered to the microsecond, so rows differing only there stay apart.
 MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -110,17 +114,49 @@ def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def _written_state(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """The last batch that a completely written state covers, and that state's folder."""
+    root = f"{table_dir.rstrip('/')}/{STATE}"
+    complete = [(int(name.split("-")[0]), f"{root}/{name}") for name in list_folders(spark, root)
+                if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return max(complete, default=(-1, None))
+
+
 def current_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a change table (an empty result when nothing was written)."""
+    """The newest version of every key: the last written state and the changes made since.
+
+    An empty result when nothing was written.
+    """
+    table_dir = table_dir.rstrip("/")
+    through, path = _written_state(spark, table_dir)
+    held = spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
+    batches = [name for name in list_folders(spark, table_dir)
+               if name.startswith(f"{BATCH_ID}=") and int(name.split("=")[1]) > through]
+    if not batches:
+        return held
     full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/{BATCH_ID}=*")
+    changes = spark.read.schema(full).option("basePath", table_dir).parquet(*[f"{table_dir}/{name}" for name in batches])
+    versions = changes.unionByName(held.withColumn(BATCH_ID, F.lit(through).cast("long")))
     rest = [c for c in schema.fieldNames() if c not in keys]
-    newest = changes.groupBy(*keys).agg(F.max(F.struct(BATCH_ID, *rest)).alias("__v"))
+    newest = versions.groupBy(*keys).agg(F.max(F.struct(BATCH_ID, *rest)).alias("__v"))
     return newest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in schema.fieldNames()])
 
 
+def write_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Write the current state, one row per key, as a new folder beside the changes and return it.
+
+    To be called between runs: every batch in the table must be complete.
+    """
+    table_dir = table_dir.rstrip("/")
+    through, _ = _written_state(spark, table_dir)
+    latest = max((int(name.split("=")[1]) for name in list_folders(spark, table_dir) if name.startswith(f"{BATCH_ID}=")),
+                 default=-1)
+    if latest > through:
+        state = current_state(spark, table_dir, schema, keys)
+        state.write.parquet(f"{table_dir}/{STATE}/{latest}-{uuid.uuid4().hex}")
+    return current_state(spark, table_dir, schema, keys)
+
+
 LATEST_SCHEMA = RESPONSES
 COUNTS_SCHEMA = T.StructType([
     T.StructField("ProjectId", T.IntegerType()),
@@ -137,7 +173,7 @@ def maintain_latest(spark: SparkSession, landing_dir: str, table_dir: str, check
     query = run_to_table(latest_submissions(response_feed(spark, landing_dir)), table_dir, checkpoint_dir,
                          state_partitions=state_partitions)
     query.awaitTermination()
-    return current_state(spark, table_dir, LATEST_SCHEMA, ["PanelistId", "ProjectId", "Block"])
+    return write_state(spark, table_dir, LATEST_SCHEMA, ["PanelistId", "ProjectId", "Block"])
 
 
 def maintain_block_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -147,4 +183,4 @@ def maintain_block_counts(spark: SparkSession, landing_dir: str, table_dir: str,
     query = run_to_table(block_day_counts(response_feed(spark, landing_dir)), table_dir, checkpoint_dir,
                          state_partitions=state_partitions)
     query.awaitTermination()
-    return current_state(spark, table_dir, COUNTS_SCHEMA, ["ProjectId", "Block", "day"])
+    return write_state(spark, table_dir, COUNTS_SCHEMA, ["ProjectId", "Block", "day"])

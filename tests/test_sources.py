@@ -191,3 +191,19 @@ def test_libsvm_long_lines_and_large_indices(spark):
     lines = spark.createDataFrame(rows, "line_id bigint, line string")
     assert {r.line_id: r.reason for r in libsvm.invalid_lines(lines).collect()} == {2: "bad_pair", 3: "bad_pair"}
     assert {r.line_id: len(r.indices) for r in libsvm.parse_lines(lines).collect()} == {1: 20_000, 4: 1}
+
+
+def test_exports_without_text_are_split_among_tasks(spark):
+    from panelcraft.session import new_work_dir
+
+    df = spark.range(20_000).selectExpr("id", "repeat('x ', 20) AS code")
+    path = new_work_dir(spark, "csv")
+    csv.write_csv(df, path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        views = csv.register_csv_views(spark, {"codes": path}, single_line=["codes"])
+        assert views["codes"].rdd.getNumPartitions() > 2
+        assert views["codes"].exceptAll(df).isEmpty() and views["codes"].count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -8,7 +8,7 @@ import datetime as dt
 from compare import as_bag
 from panelcraft.operators.dedup import latest_per_key, split_keyed
 from panelcraft.schemas import RESPONSES
-from panelcraft.session import new_work_dir
+from panelcraft.session import list_folders, new_work_dir
 from panelcraft.streaming import responses as feed
 
 
@@ -52,6 +52,14 @@ def test_latest_survives_restart_and_late_rows(spark):
     keyed, _ = split_keyed(everything, ["PanelistId", "ProjectId"])
     expected = latest_per_key(keyed, ["PanelistId", "ProjectId", "Block"], ["SubmittedAt", "LoadedAt"])
     assert as_bag(final.collect()) == as_bag(expected.collect())
+    # The written state alone holds one row per key, and a run without news leaves it alone.
+    states = list_folders(spark, f"{table}/state")
+    last = max(states, key=lambda name: int(name.split("-")[0]))
+    assert len(states) == 2
+    assert as_bag(spark.read.parquet(f"{table}/state/{last}").collect()) == as_bag(expected.collect())
+    again = feed.maintain_latest(spark, landing, table, checkpoint)
+    assert as_bag(again.collect()) == as_bag(expected.collect())
+    assert list_folders(spark, f"{table}/state") == states
 
 
 def test_block_counts_count_resends_once(spark):

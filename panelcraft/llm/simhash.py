@@ -77,9 +77,10 @@ def links(fingerprints: DataFrame, bits: int) -> DataFrame:
     if bits % 2:
         raise ValueError("the number of bits must be even")
     masks = F.array(*(F.lit(mask) for mask in _segment_masks(bits)))
-    # Fingerprints are few bytes but many entries: spread them before they multiply.
+    # Fingerprints are few bytes but many entries: spread them before they multiply.  By their hash,
+    # since Spark leaves out a repartition by the column that they were grouped by.
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = fingerprints.repartition(partitions, "fingerprint").select("fingerprint", F.posexplode(masks).alias("wildcard", "mask"))
+    entries = fingerprints.repartition(partitions, F.xxhash64("fingerprint")).select("fingerprint", F.posexplode(masks).alias("wildcard", "mask"))
     entries = entries.select("fingerprint", F.col("wildcard").cast("short").alias("wildcard"), F.expr("fingerprint & mask").alias("rest"))
     shared = entries.groupBy("wildcard", "rest").agg(
         F.count("*").alias("members"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")

@@ -13,5 +13,13 @@ def fold(doc_id: str | Column, parts: int) -> Column:
 
 
 def smallest_hashes(ids: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` distinct keys: those with the smallest hashes, so reruns agree."""
-    return ids.where(F.col(key).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(rows)
+    """At most ``rows`` distinct keys: those with the smallest hashes, so reruns agree.
+
+    Only about half as many again as asked for, those with hashes below a bound, are shuffled and sorted.
+    """
+    known = ids.where(F.col(key).isNotNull()).select(key)
+    count = known.agg(F.approx_count_distinct(key, 0.02)).first()[0]
+    share = (1.5 * rows + 100) / max(count, 1)
+    if share < 1:
+        known = known.where(F.xxhash64(key) < int(share * 2**64) - 2**63)
+    return known.distinct().orderBy(F.xxhash64(key), key).limit(rows)

@@ -15,7 +15,6 @@ match nothing; neither do null or empty texts.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,7 +29,7 @@ MOST_GAP = 2
 BLOCK_WORDS = 1_000_000
 GROUP_WORDS = 1 << 19
 PUNCTUATION = string.punctuation.encode()
-OVERLAPS = "doc_id long, item_id long, n_words long, n_equal long, doc_start long, item_start long"
+OVERLAPS = "array<struct<item_id: long, n_words: long, n_equal: long, doc_start: long, item_start: long>>"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -51,9 +50,10 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 class Benchmark:
     """Items and the seeds of all their places, ready to be looked up."""
 
-    def __init__(self, items: pd.DataFrame, least_words: int, least_equal: float):
+    def __init__(self, items: list[dict], least_words: int, least_equal: float):
         self.least_words, self.least_equal = least_words, least_equal
-        hashed = [(item, words) for item, words in zip(items["item_id"], map(word_hashes, items["text"]), strict=True) if len(words) >= max(least_words, SPAN)]
+        hashed = [(item["item_id"], word_hashes(item["text"])) for item in items]
+        hashed = [(item, words) for item, words in hashed if len(words) >= max(least_words, SPAN)]
         self.ids, self.words = [item for item, _ in hashed], [words for _, words in hashed]
         self.tables = []
         for mask in MASKS:
@@ -94,51 +94,53 @@ class Benchmark:
             return None
         return length, len(longest), start + int(longest[0]), int(longest[0])
 
-    def search(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            group: list[tuple[int, np.ndarray]] = []
-            size = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                group.append((doc_id, word_hashes(text)))
-                size += len(group[-1][1])
-                if size >= GROUP_WORDS:
-                    yield self._overlaps(group)
-                    group, size = [], 0
-            yield self._overlaps(group)
-
-    def _overlaps(self, group: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
-        """The longest overlap of each document of the group with each item."""
-        starts = np.concatenate([[0], np.cumsum([len(words) for _, words in group])]).astype(np.int64)
-        every = np.concatenate([np.zeros(0, np.uint64), *(words for _, words in group)])
-        best: dict[tuple[int, int], tuple] = {}
+    def search(self, texts: pd.Series) -> pd.Series:
+        """For each text, its longest overlap with each item that it shows."""
+        found: list[list[tuple]] = []
+        group: list[np.ndarray] = []
+        size = 0
+        for text in texts:
+            group.append(word_hashes(text))
+            size += len(group[-1])
+            if size >= GROUP_WORDS:
+                found += self._overlaps(group)
+                group, size = [], 0
+        return pd.Series(found + self._overlaps(group), dtype=object)
+
+    def _overlaps(self, group: list[np.ndarray]) -> list[list[tuple]]:
+        starts = np.concatenate([[0], np.cumsum([len(words) for words in group])]).astype(np.int64)
+        every = np.concatenate([np.zeros(0, np.uint64), *group])
+        best: list[dict[int, tuple]] = [{} for _ in group]
         for start, item in self.hits(every):
             # A seed may lie across two documents: try all that the item would touch.
             first = max(0, np.searchsorted(starts, start, "right") - 1)
             last = np.searchsorted(starts, start + len(self.words[item]), "left")
             for row in range(first, min(last, len(group))):
-                found = self.overlap(group[row][1], int(start - starts[row]), item)
-                if found and found > best.get((row, item), (0,)):
-                    best[row, item] = found
-        rows = [(group[row][0], self.ids[item], *found) for (row, item), found in best.items()]
-        return pd.DataFrame(rows, columns=[part.split()[0] for part in OVERLAPS.split(", ")])
+                found = self.overlap(group[row], int(start - starts[row]), item)
+                if found and found > best[row].get(item, (0,)):
+                    best[row][item] = found
+        return [[(self.ids[item], *found) for item, found in own.items()] for own in best]
 
 
-def overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13, least_equal: float = 0.8) -> DataFrame:
-    """The longest overlap of each document (doc_id, text) with each item (item_id, text) it shows.
+def overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13, least_equal: float = 0.8, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The longest overlap of each row of ``docs`` with each item (item_id, text) it shows.
 
-    Columns: doc_id, item_id, n_words and n_equal of the overlap, and where it starts in both, in words.
+    Columns: ``keys``, which name the row; item_id, n_words and n_equal of the overlap, and where it
+    starts in both, in words.
     """
-    sized = items.where("text is not null").select("item_id", "text")
-    total = sized.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    known = items.where("text is not null").select("item_id", "text")
+    total = known.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_WORDS))
     found = []
     for block in range(blocks):
-        part = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        found.append(docs.select("doc_id", "text").mapInPandas(Benchmark(part, least_words, least_equal).search, OVERLAPS))
+        part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pylist()
+        search = F.pandas_udf(Benchmark(part, least_words, least_equal).search, OVERLAPS)
+        found.append(docs.select(*keys, F.inline(search("text"))))
     return reduce(DataFrame.union, found)
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, least_words: int = 13, least_equal: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that overlap with an item; rows with equal ids go together."""
-    leaks = overlaps(docs, items, least_words, least_equal).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
+    """``docs`` without the rows that overlap with an item, whether or not they have an id."""
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
+    leaks = overlaps(hashed, items, least_words, least_equal, ("doc_id", "_hash")).select(F.col("doc_id").alias("_id"), "_hash").distinct()
+    return docs.join(leaks, (F.xxhash64(docs["text"]) == leaks["_hash"]) & docs["doc_id"].eqNullSafe(leaks["_id"]), "left_anti")

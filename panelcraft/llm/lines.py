@@ -57,7 +57,7 @@ def _distinct_keys(least_chars: int) -> Column:
 
 
 def _without(least_chars: int) -> Column:
-    """Each text without the lines whose keys are in column ``lost``."""
+    """Each text without the lines whose keys are in column ``_lost``."""
 
     def strip(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
         rows = []
@@ -68,7 +68,7 @@ def _without(least_chars: int) -> Column:
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    return F.pandas_udf(strip, "text string, n_lines long, n_dropped long")("text", "lost")
+    return F.pandas_udf(strip, "text string, n_lines long, n_dropped long")("text", "_lost")
 
 
 class LineIndex:
@@ -161,10 +161,10 @@ class LineIndex:
 
     def _strip(self, docs: DataFrame, keys: DataFrame, owners: DataFrame) -> DataFrame:
         # Written first, so that Spark may split the join for a line that very many documents hold.
-        lost = keys.join(owners.checkpoint(), "key").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
-        joined = docs.drop("lost").join(lost, "doc_id", "left").withColumn("stripped", _without(self.least_chars))
-        columns = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped", "lost", "stripped")]
-        return joined.select(*(F.col(f"`{name}`") for name in columns), "stripped.*")
+        lost = keys.join(owners.checkpoint(), "key").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("key").alias("_lost"))
+        joined = docs.join(lost, "doc_id", "left").withColumn("_stripped", _without(self.least_chars))
+        columns = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
+        return joined.select(*(F.col(f"`{name}`") for name in columns), "_stripped.*")
 
 
 def _owners(held: DataFrame) -> DataFrame:

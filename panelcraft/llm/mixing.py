@@ -116,8 +116,7 @@ def take(docs: DataFrame, weights: DataFrame, most_repeats: int = 3, seed: int =
     shard there are two of those at most.  Rows equal in id, text and source are numbered together.
     """
     taken = mix(docs, weights, most_repeats, seed).where("taken > 0")
-    key = F.xxhash64(F.isnull("doc_id"), "doc_id", F.isnull("source"), "source", "text_hash")
-    copies = taken.groupBy(key.alias("_row")).agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    rows = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("_row", key)
-    rows = rows.dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
+    key = lambda text_hash: F.xxhash64(F.isnull("doc_id"), "doc_id", F.isnull("source"), "source", text_hash)
+    copies = taken.groupBy(key("text_hash").alias("_row")).agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    rows = docs.withColumn("_row", key(F.xxhash64("text"))).dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
     return rows.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*(F.col(f"`{name}`") for name in docs.columns))

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from panelcraft.llm import chat, decontamination, fingerprints, language, lines, mixing, ngrams, pseudonyms, sharding, simhash, toxicity
 from panelcraft.llm.cuckoo import CuckooFilter
+from panelcraft.llm.sampling import smallest_hashes
 from panelcraft.session import ensure_checkpoint_dir, new_work_dir
 from pyspark.sql import functions as F
 
@@ -118,6 +119,8 @@ def test_mix_meets_targets_and_limits(spark, monkeypatch):
     assert target == pytest.approx(level)
     assert all(abs(taken[s] - target[s]) <= 40 for s in sizes)
     assert Counter(rows) == Counter(mixing.mix(docs.union(docs.limit(5)), weights).collect())
+    mixed = mixing.take(docs.withColumn("text_hash", F.lit(1)), weights)
+    assert {row.text_hash for row in mixed.collect()} == {1}
     mixed = mixing.take(docs, weights)
     assert mixed.columns == docs.columns and abs(mixed.count() - 300) < 200
     assert mixing.take(docs.limit(0), weights).count() == 0
@@ -162,6 +165,7 @@ def test_lines_come_and_go(spark, monkeypatch):
     held = {row.key for row in index.references().collect()}
     assert index._filters().agg(F.sum("held")).first()[0] == len(held)
     nameless = index.insert(frame(range(3)).withColumn("doc_id", F.lit(None).cast("long")).withColumn("lost", F.lit(1)))
+    assert {row.lost for row in nameless.collect()} == {1}
     assert Counter(row.text for row in nameless.collect()) == Counter(texts[i] for i in range(3))
 
 
@@ -255,6 +259,27 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_rows_with_benchmark_passages_go_with_any_id(spark):
+    passage = " ".join(f"word{n}" for n in range(20))
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (large, passage), (large, "clean too")], "doc_id long, text string").coalesce(1)
+    docs = docs.withColumn("_id", F.lit(1)).withColumn("_hash", F.lit(2)).withColumn("item_id", F.lit(3))
+    items = spark.createDataFrame([(None, passage), (large, passage)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in decontamination.overlaps(docs, items).collect()}
+    assert found == {(None, None), (None, large), (large, None), (large, large)}
+    clean = decontamination.without_benchmark(docs, items)
+    assert {row.text for row in clean.collect()} == {"clean", "clean too"} and clean.columns == docs.columns
+    assert decontamination.without_benchmark(docs, items.limit(0)).count() == 4
+
+
+def test_samples_hold_the_smallest_hashes(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    every = [row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).collect()]
+    repeated = ids.union(ids.where("doc_id < 50")).union(spark.createDataFrame([(None,)], "doc_id long"))
+    assert [row.doc_id for row in smallest_hashes(repeated, "doc_id", 500).collect()] == every[:500]
+    assert smallest_hashes(ids.limit(0), "doc_id", 5).count() == 0
+
+
 def test_chat_reads_back_exactly(spark):
     rng = random.Random(11)
     bits = ["<|im_end|>", "<|im_start|>assistant\n", "<\\|", "<\\\\|", "\\", "\n", "<", "|", "hi ", "<|im_end|>\n", "é漢"]
@@ -276,7 +301,7 @@ def luhn(number):
 
 def test_pseudonyms_keep_formats_and_links(spark):
     valid = ["ann.b-7@mail.example.com", "10.0.255.1", "2024-02-29", "31.12.1999", "12/31/1999", "123-45-6789", "+1 (988) 555-2485", "4111 1111 1111 1111", "4111111111111111"]
-    other = ["2023-02-29", "300.1.1.1", "4111111111111112", "666-12-3456", "v 2.0", "12345"]
+    other = ["2023-02-29", "300.1.1.1", "4111111111111112", "666-12-3456", "v 2.0", "12345", "ab4111111111111111", "4111111111111111cd", "0.4111111111111111"]
     texts = [f"On {value}, as {value}." for value in valid + other] + [None, ""]
     rows = {row.doc_id: row for row in pseudonyms.pseudonymise(documents(spark, texts).withColumn("n_replaced", F.lit(9)), "secret").collect()}
     new = []

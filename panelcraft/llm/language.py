@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm import ngrams
+from panelcraft.llm.sampling import hash_bound
 
 GRAM = 3
 BITS = 16
@@ -56,17 +57,19 @@ def fit(docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 20_000, ac
     hashes.
     """
     known = docs.where("lang is not null and text is not null").where(F.octet_length("text") <= sample_bytes)
-    languages = sorted(row["lang"] for row in known.select("lang").distinct().limit(sample_rows).collect())
-    if not languages:
+    order = F.xxhash64("text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(order, 0.02).alias("texts")).limit(sample_rows).collect()
+    if not sizes:
         return None
+    languages = sorted(row["lang"] for row in sizes)
     each = min(1000, max(1, sample_rows // len(languages)))
-    order = F.xxhash64("text")
-    # Hashes are ranked without their texts, and Spark cuts ranks up to 1,000 inside each task, so a
-    # leading language is no burden.  At most sample_rows hashes are chosen; they fit any executor.
-    hashed = known.select("lang", "text", order.alias("order"))
+    # Only texts with hashes below their language's bound are shuffled: about half as many again as are
+    # chosen, however many there are.  One bound for each language, so they fit any executor.
+    bounds = [(row["lang"], hash_bound(each, row["texts"])) for row in sizes]
+    bounds = docs.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    low = known.select("lang", "text", order.alias("order")).join(F.broadcast(bounds), "lang").where("order <= bound")
     first = Window.partitionBy("lang").orderBy("order")
-    chosen = hashed.select("lang", "order").distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= each)
-    sample = hashed.join(F.broadcast(chosen), ["lang", "order"], "left_semi").dropDuplicates(["lang", "order"])
+    sample = low.dropDuplicates(["lang", "order"]).withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= each)
 
     def features(texts: pd.Series) -> pd.DataFrame:
         counts = [ngrams.slot_counts(text, GRAM, BITS) for text in texts]

@@ -12,14 +12,18 @@ def fold(doc_id: str | Column, parts: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % parts, F.lit(0)).cast("int")
 
 
+def hash_bound(rows: int, values: int) -> int:
+    """A bound that at least ``rows`` of about ``values`` distinct 64-bit hashes keep to, and few more."""
+    share = (1.5 * rows + 100) / max(values, 1)
+    return int(share * 2**64) - 2**63 if share < 1 else 2**63 - 1
+
+
 def smallest_hashes(ids: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` distinct keys: those with the smallest hashes, so reruns agree.
 
-    Only about half as many again as asked for, those with hashes below a bound, are shuffled and sorted.
+    Only about half as many again as asked for are shuffled and sorted.
     """
     known = ids.where(F.col(key).isNotNull()).select(key)
     count = known.agg(F.approx_count_distinct(key, 0.02)).first()[0]
-    share = (1.5 * rows + 100) / max(count, 1)
-    if share < 1:
-        known = known.where(F.xxhash64(key) < int(share * 2**64) - 2**63)
-    return known.distinct().orderBy(F.xxhash64(key), key).limit(rows)
+    low = known.where(F.xxhash64(key) <= hash_bound(rows, count))
+    return low.distinct().orderBy(F.xxhash64(key), key).limit(rows)

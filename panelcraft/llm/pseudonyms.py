@@ -6,6 +6,10 @@ valid value of the same format.  The replacement is a keyed permutation, a Feist
 values, so equal values get equal pseudonyms in all documents and different values different ones.
 All else in a text stays as it is, and so do numbers that fail validation.
 
+A card number may stand in a row of numbers, such as before its expiry date or security code.  There, every
+stretch of whole groups that is laid out as on cards is tested: a first group of four digits or more that
+begins as card numbers do, then groups of at least three.
+
 Everything is built from Spark's own functions.  A null text stays null.
 """
 
@@ -21,8 +25,16 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![./-]?[0-9])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-PHONE = r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9A-Za-z-])(?<![0-9]\.)[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z-])"
+#: Matches nothing.  For a text with card numbers in rows of numbers, these take its place.
+KNOWN_CARDS = r"[^\s\S]"
+FREE = rf"(?!(?:{KNOWN_CARDS})(?![0-9]))"
+PHONE = rf"(?<![0-9+])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-]){FREE}[0-9]{{3}}[ .-]{FREE}[0-9]{{4}}(?![0-9-])"
+CARD = rf"(?<![0-9A-Za-z-])(?<![0-9]\.)[0-9](?:(?:[ -]{FREE})?[0-9]){{12,18}}(?![0-9A-Za-z-])"
+#: At each place where a card number may start in a row of numbers: up to 19 digits, to the end of a group.
+CARD_ROW = (
+    r"(?<![0-9])(?=((?:[3-6]|2[2-7])[0-9]{2}(?:(?:[ -](?=[0-9]{3}))?[0-9]){9,16}(?![0-9]|[0-9-]{0,40}[A-Za-z]|-(?![0-9]))))"
+    r"(?=[0-9]{4})(?<![0-9]\.)(?<![A-Za-z][0-9-]{0,40})(?<!(?<![0-9])-)"
+)
 KINDS = {"email": EMAIL, "ip": IP, "date": DATE, "ssn": SSN, "phone": PHONE, "card": CARD}
 #: Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -88,24 +100,39 @@ def _power(exponent: Column) -> Column:
     return F.pow(F.lit(10.0), exponent).cast("long")
 
 
+def _check_digit(payload: Column) -> Column:
+    doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+    each = F.transform(F.split(F.reverse(payload), ""), lambda c, i: F.when(i % 2 == 0, doubled(c.cast("int"))).otherwise(c.cast("int")))
+    return F.pmod(-F.aggregate(each, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string")
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last becomes their check digit."""
 
-    def check_digit(payload: Column) -> Column:
-        doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
-        each = F.transform(F.split(F.reverse(payload), ""), lambda c, i: F.when(i % 2 == 0, doubled(c.cast("int"))).otherwise(c.cast("int")))
-        return F.pmod(-F.aggregate(each, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string")
-
     def replaced(digits: Column) -> Column:
         payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
         width = F.length(digits) - 1
         high = F.floor(width / 2)
-        new = _let(_padded(permute(_whole(payload), (_power(high), _power(width - high)), key, "card"), width), lambda p: F.concat(p, check_digit(p)))
-        return F.when(F.concat(payload, check_digit(payload)) == digits, _laid(value, new)).otherwise(value)
+        new = _let(_padded(permute(_whole(payload), (_power(high), _power(width - high)), key, "card"), width), lambda p: F.concat(p, _check_digit(p)))
+        return F.when(F.concat(payload, _check_digit(payload)) == digits, _laid(value, new)).otherwise(value)
 
     return _let(_digits(value), replaced)
 
 
+def _cards_in_rows(text: Column) -> Column:
+    """The valid card numbers in rows of numbers; of those that start at one place, the shortest."""
+
+    def valid(value: Column) -> Column:
+        return _let(_digits(value), lambda digits: _check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+    def first_valid(row: Column) -> Column:
+        stretches = F.array(*(F.regexp_extract(row, rf"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(13, 20)))
+        return F.get(F.filter(stretches, lambda value: (value != "") & valid(value)), F.lit(0))
+
+    rows = F.array_distinct(F.regexp_extract_all(text, F.lit(CARD_ROW), F.lit(1)))
+    return F.array_distinct(F.array_compact(F.transform(rows, first_valid)))
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays; the ten digits after it are permuted."""
     digits = _digits(value)
@@ -193,13 +220,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     A column n_replaced is replaced.  Whoever has ``key`` can undo the pseudonyms.
     """
-    pattern = "|".join(KINDS.values())
+    pattern = "|".join([rf"(?<![0-9])(?:{KNOWN_CARDS})(?![0-9])", *KINDS.values()])
     # Two quick looks spare most texts the search for all patterns.
     likely = F.when(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]{2}"), F.col("text"))
-    found = F.regexp_extract_all(likely, F.lit(pattern), F.lit(0))
-    marked = docs.drop("n_replaced").withColumn("_found", found)
+    marked = docs.drop("n_replaced").withColumn("_cards", _cards_in_rows(likely))
+    known = F.replace(F.lit(pattern), F.lit(KNOWN_CARDS), F.array_join("_cards", "|"))
+    marked = marked.withColumn("_pattern", F.when(F.size("_cards") > 0, known).otherwise(pattern))
+    marked = marked.withColumn("_found", F.regexp_extract_all(likely, F.col("_pattern"), F.lit(0)))
     marked = marked.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda value: pseudonym(value, key))))
-    rest = F.split("text", pattern)
+    rest = F.split("text", F.col("_pattern"))
     text = F.array_join(F.zip_with(rest, "_new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     changed = F.aggregate(F.zip_with("_found", "_new", lambda old, new: (old != new).cast("long")), F.expr("0L"), lambda total, one: total + one)
     text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text")

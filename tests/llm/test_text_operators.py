@@ -316,6 +316,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert all(rows[i].text == texts[i] and rows[i].n_replaced == 0 for i in range(len(valid), len(texts)))
 
 
+def pseudonymised(spark, texts):
+    return [row.text for row in pseudonyms.pseudonymise(documents(spark, texts), "secret").orderBy("doc_id").collect()]
+
+
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    around = ["{} 12/27", "{} 123", "2 {}", "123 456 {}", "{} {} 7", "12 {} 2024 99", "{} 12ab"]
+    alone, *beside = pseudonymised(spark, [card] + [row.format(card, card) for row in around])
+    assert alone != card and beside == [row.format(alone, alone) for row in around]
+    ids = ["12345678-1234-4111-1111-111111111abc", "a1-4111-1111-1111-1111", "4111 1111 1111 1112 123"]
+    assert pseudonymised(spark, ids) == ids
+    assert pseudonymised(spark, [f"{card} 2024-02-29", "2024-02-29"])[0].startswith(f"{alone} ")
+
+
 def test_the_permutation_is_one(spark):
     values = spark.range(17 * 43).select(pseudonyms.permute(F.col("id"), (17, 43), "k", "test").alias("p")).collect()
     assert sorted(row.p for row in values) == list(range(17 * 43))

@@ -221,8 +221,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     A column n_replaced is replaced.  Whoever has ``key`` can undo the pseudonyms.
     """
     pattern = "|".join([rf"(?<![0-9])(?:{KNOWN_CARDS})(?![0-9])", *KINDS.values()])
-    # Two quick looks spare most texts the search for all patterns.
-    likely = F.when(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]{2}"), F.col("text"))
+    # Two quick looks spare most texts the search for all patterns: each but e-mail has two digits this close.
+    likely = F.when(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9][ .()/-]{0,2}[0-9]"), F.col("text"))
     marked = docs.drop("n_replaced").withColumn("_cards", _cards_in_rows(likely))
     known = F.replace(F.lit(pattern), F.lit(KNOWN_CARDS), F.array_join("_cards", "|"))
     marked = marked.withColumn("_pattern", F.when(F.size("_cards") > 0, known).otherwise(pattern))

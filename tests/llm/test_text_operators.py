@@ -330,6 +330,11 @@ def test_cards_beside_other_numbers(spark):
     assert pseudonymised(spark, [f"{card} 2024-02-29", "2024-02-29"])[0].startswith(f"{alone} ")
 
 
+def test_values_of_single_digits_are_replaced(spark):
+    alone, beside, card = pseudonymised(spark, ["8.8.8.8", "8.8.8.8 in 2024", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"])
+    assert alone != "8.8.8.8" and beside == f"{alone} in 2024" and card != "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"
+
+
 def test_the_permutation_is_one(spark):
     values = spark.range(17 * 43).select(pseudonyms.permute(F.col("id"), (17, 43), "k", "test").alias("p")).collect()
     assert sorted(row.p for row in values) == list(range(17 * 43))

@@ -28,7 +28,11 @@ SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 #: Matches nothing.  For a text with card numbers in rows of numbers, these take its place.
 KNOWN_CARDS = r"[^\s\S]"
 FREE = rf"(?!(?:{KNOWN_CARDS})(?![0-9]))"
-PHONE = rf"(?<![0-9+])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-]){FREE}[0-9]{{3}}[ .-]{FREE}[0-9]{{4}}(?![0-9-])"
+#: With a plus sign: ten digits after the country codes 1 and 7, or 8 to 15 digits in all.
+_NEXT = rf"(?:[ .()/-]{{1,2}}{FREE})?[0-9]"
+ABROAD = rf"(?<![0-9+])\+(?:[17](?:{_NEXT}){{10}}|[1-9](?:{_NEXT}){{7,14}})(?![0-9]|[./-][0-9])"
+PHONE = rf"{ABROAD}|(?<![0-9+])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-]){FREE}[0-9]{{3}}[ .-]{FREE}[0-9]{{4}}(?![0-9-])"
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 CARD = rf"(?<![0-9A-Za-z-])(?<![0-9]\.)[0-9](?:(?:[ -]{FREE})?[0-9]){{12,18}}(?![0-9A-Za-z-])"
 #: At each place where a card number may start in a row of numbers: up to 19 digits, to the end of a group.
 CARD_ROW = (
@@ -134,10 +138,17 @@ def _cards_in_rows(text: Column) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the ten digits after it are permuted."""
-    digits = _digits(value)
-    number = permute(_whole(F.right(digits, F.lit(10))), (100_000, 100_000), key, "phone")
-    return _laid(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), _padded(number, 10)))
+    """The country code stays, and so does a zero in brackets; the digits after the code are permuted."""
+    plain = F.replace(value, F.lit("(0)"), F.lit("()"))
+    country = _digits(F.regexp_extract(F.regexp_replace(plain, "[^0-9+]", ""), COUNTRY, 0))
+
+    def replaced(number: Column) -> Column:
+        width = F.length(number)
+        high = F.floor(width / 2)
+        new = _padded(permute(_whole(number), (_power(high), _power(width - high)), key, "phone"), width)
+        return F.replace(_laid(plain, F.concat(country, new)), F.lit("()"), F.lit("(0)"))
+
+    return _let(F.substr(_digits(plain), F.length(country) + 1), replaced)
 
 
 def _ssn(value: Column, key: str) -> Column:

@@ -335,6 +335,18 @@ def test_values_of_single_digits_are_replaced(spark):
     assert alone != "8.8.8.8" and beside == f"{alone} in 2024" and card != "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"
 
 
+def test_telephone_numbers_of_all_countries(spark):
+    digits = lambda text: "".join(c for c in text.replace("(0)", "") if c.isdigit())
+    same = [["+1 415-555-0123", "+14155550123", "+1 (415) 555-0123"], ["+49 30 1234567", "+49301234567", "+49 (0)30 1234567"], ["+33 1 23 45 67 89", "+33123456789"], ["+35312345"]]
+    for group in same:
+        new = pseudonymised(spark, group)
+        assert len(set(map(digits, new))) == 1 and digits(new[0]) != digits(group[0]) and new[0][:3] == group[0][:3]
+        assert [[c for c in text if not c.isdigit()] for text in new] == [[c for c in text if not c.isdigit()] for text in group]
+    national, row = pseudonymised(spark, ["415-555-0123", "+1 415 555 0123 12 2024-02-29"])
+    assert digits(row).startswith("1" + digits(national) + "12")
+    assert pseudonymised(spark, ["5+12345678", "+1234567"]) == ["5+12345678", "+1234567"]
+
+
 def test_the_permutation_is_one(spark):
     values = spark.range(17 * 43).select(pseudonyms.permute(F.col("id"), (17, 43), "k", "test").alias("p")).collect()
     assert sorted(row.p for row in values) == list(range(17 * 43))

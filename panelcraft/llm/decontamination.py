@@ -2,7 +2,7 @@
 
 Words are lower-cased and lose their ASCII punctuation.  A mask is a fixed pattern over
 consecutive words; words at its gaps do not enter the hash, so a passage is found even if some of
-its words were replaced.  Hashes of the benchmark's items and of the documents are joined inside the
+its words were replaced.  Wherever the replaced words stand, at least one mask fits between them.  Hashes of the benchmark's items and of the documents are joined inside the
 tasks that read the documents.  Around each hit, document and item are then compared word by word: an
 overlap reaches as far as equal words follow each other with at most ``MOST_GAP`` replaced ones
 between them, and counts if it is ``least_words`` long and ``least_equal`` of its words are equal.
@@ -14,6 +14,7 @@ match nothing; neither do null or empty texts.
 
 from __future__ import annotations
 
+import math
 import string
 from functools import reduce
 
@@ -23,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("110110101111", "111101011011", "111111110000")
-SPAN = 12
+#: One of these fits into any 13 words or more of which at least 80 % are equal.
+MASKS = ("110110111", "111010000111", "11101111", "101100011011", "1110101011", "110001010111", "1111111")
+MASKS_FIT = (13, 0.8)
 MOST_GAP = 2
 BLOCK_WORDS = 1_000_000
 GROUP_WORDS = 1 << 19
@@ -37,9 +39,19 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
 
 
+def masks_for(least_words: int, least_equal: float) -> tuple[str, ...]:
+    """Masks of which one fits into any ``least_words`` words or more with a share of ``least_equal`` equal."""
+    if least_words >= MASKS_FIT[0] and least_equal >= MASKS_FIT[1]:
+        return MASKS
+    # The longest run of equal words is shortest if the replaced ones are spread evenly.  Of twice
+    # as many words, one half has the share again.
+    equal = {n: math.ceil(least_equal * n - 1e-9) for n in range(least_words, 2 * least_words + 1)}
+    return ("1" * max(1, min(-(-same // (n - same + 1)) for n, same in equal.items())),)
+
+
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the words under the mask's ones, for each place where the mask fits."""
-    count = max(0, len(words) - SPAN + 1)
+    count = max(0, len(words) - len(mask) + 1)
     mixed = np.zeros(count, np.uint64)
     for at, used in enumerate(mask):
         if used == "1":
@@ -53,10 +65,10 @@ class Benchmark:
     def __init__(self, items: list[dict], least_words: int, least_equal: float):
         self.least_words, self.least_equal = least_words, least_equal
         hashed = [(item["item_id"], word_hashes(item["text"])) for item in items]
-        hashed = [(item, words) for item, words in hashed if len(words) >= max(least_words, SPAN)]
+        hashed = [(item, words) for item, words in hashed if len(words) >= least_words]
         self.ids, self.words = [item for item, _ in hashed], [words for _, words in hashed]
         self.tables = []
-        for mask in MASKS:
+        for mask in masks_for(least_words, least_equal):
             seeds = [_seeds(words, mask) for words in self.words]
             every = np.concatenate([np.zeros(0, np.uint64), *seeds])
             item = np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])

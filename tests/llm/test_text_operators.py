@@ -4,6 +4,7 @@ up here.  Personal data, toxic words and chat turns below are invented for these
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 from fractions import Fraction
@@ -259,6 +260,16 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 5, 6, 7]
 
 
+@pytest.mark.parametrize(("length", "replaced", "least"), [(13, 2, (13, 0.8)), (15, 3, (13, 0.8)), (20, 4, (13, 0.8)), (25, 5, (13, 0.8)), (10, 3, (10, 0.7)), (14, 4, (10, 0.7))])
+def test_a_mask_fits_wherever_words_are_replaced(length, replaced, least):
+    item = " ".join(f"word{n}" for n in range(length))
+    benchmark = decontamination.Benchmark([{"item_id": 1, "text": item}], *least)
+    places = np.array(list(itertools.combinations(range(length), replaced)))
+    texts = np.tile(decontamination.word_hashes(item), (len(places), 1))
+    np.put_along_axis(texts, places, np.uint64(7), axis=1)
+    assert set(range(0, texts.size, length)) <= set(benchmark.hits(texts.ravel())[:, 0].tolist())
+
+
 def test_rows_with_benchmark_passages_go_with_any_id(spark):
     passage = " ".join(f"word{n}" for n in range(20))
     large = 2**60 + 1

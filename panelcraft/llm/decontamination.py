@@ -4,8 +4,8 @@ Words are lower-cased and lose their ASCII punctuation.  A mask is a fixed patte
 consecutive words; words at its gaps do not enter the hash, so a passage is found even if some of
 its words were replaced.  Wherever the replaced words stand, at least one mask fits between them.  Hashes of the benchmark's items and of the documents are joined inside the
 tasks that read the documents.  Around each hit, document and item are then compared word by word: an
-overlap reaches as far as equal words follow each other with at most ``MOST_GAP`` replaced ones
-between them, and counts if it is ``least_words`` long and ``least_equal`` of its words are equal.
+overlap is the longest stretch that starts and ends with equal words, is at least ``least_words`` long
+and has a share of at least ``least_equal`` equal words.
 
 The benchmark is taken in blocks of at most about ``BLOCK_WORDS`` words, one pass over the documents each,
 so what every task holds stays bounded.  Items with fewer than ``least_words`` words prove nothing and
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 #: One of these fits into any 13 words or more of which at least 80 % are equal.
 MASKS = ("110110111", "111010000111", "11101111", "101100011011", "1110101011", "110001010111", "1111111")
 MASKS_FIT = (13, 0.8)
-MOST_GAP = 2
 BLOCK_WORDS = 1_000_000
 GROUP_WORDS = 1 << 19
 PUNCTUATION = string.punctuation.encode()
@@ -97,14 +96,19 @@ class Benchmark:
         own = self.words[item]
         low, high = max(0, -start), min(len(own), len(words) - start)
         equal = np.flatnonzero(own[low:high] == words[start + low : start + high]) + low
-        runs = np.split(equal, np.flatnonzero(np.diff(equal) > MOST_GAP + 1) + 1)
-        longest = max(runs, key=len)
-        if not len(longest):
+        if len(equal) < max(1, self.least_equal * self.least_words):
             return None
-        length = int(longest[-1] - longest[0]) + 1
-        if length < self.least_words or len(longest) < self.least_equal * length:
+        # From the a-th to the b-th equal word the share is high enough if opened[a] <= closed[b].
+        order = np.arange(len(equal))
+        opened = order - self.least_equal * equal
+        closed = order + 1 - self.least_equal * (equal + 1)
+        first = np.searchsorted(-np.minimum.accumulate(opened), -closed - 1e-9)
+        lengths, counts = equal - equal[first] + 1, order - first + 1
+        best = np.lexsort((counts, lengths))[-1]
+        if lengths[best] < self.least_words:
             return None
-        return length, len(longest), start + int(longest[0]), int(longest[0])
+        begin = int(equal[first[best]])
+        return int(lengths[best]), int(counts[best]), start + begin, begin
 
     def search(self, texts: pd.Series) -> pd.Series:
         """For each text, its longest overlap with each item that it shows."""

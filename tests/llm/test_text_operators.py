@@ -270,6 +270,20 @@ def test_a_mask_fits_wherever_words_are_replaced(length, replaced, least):
     assert set(range(0, texts.size, length)) <= set(benchmark.hits(texts.ravel())[:, 0].tolist())
 
 
+def test_the_longest_stretch_with_enough_equal_words_counts():
+    rng = random.Random(12)
+    item = [f"word{n}" for n in range(40)]
+    benchmark = decontamination.Benchmark([{"item_id": 1, "text": " ".join(item)}], 13, 0.8)
+    equal = [[True] * 13 + [False, False, True] * 2 + [False] * 21, [True] * 20 + [False, False, True] * 3 + [False] * 11]
+    equal += [[rng.random() < share for _ in item] for share in (0.5, 0.7, 0.75, 0.8, 0.9) for _ in range(60)]
+    texts = [" ".join(word if same else "other" for word, same in zip(item, row, strict=True)) for row in equal]
+    for row, text in zip(equal, texts, strict=True):
+        stretches = [(b - a, sum(row[a:b])) for a in range(40) for b in range(a + 13, 41) if row[a] and row[b - 1] and 5 * sum(row[a:b]) >= 4 * (b - a)]
+        found = benchmark.search([text])[0]
+        assert [(n, same) for _, n, same, _, _ in found] == ([max(stretches)] if stretches else [])
+        assert all(start == begin and row[begin] and sum(row[begin : begin + n]) == same for _, n, same, start, begin in found)
+
+
 def test_rows_with_benchmark_passages_go_with_any_id(spark):
     passage = " ".join(f"word{n}" for n in range(20))
     large = 2**60 + 1

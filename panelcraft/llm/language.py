@@ -27,6 +27,8 @@ GRAM = 3
 BITS = 16
 WIDTH = 8
 UNDETERMINED = "und"
+#: A long text may fill every slot, so the sample has room for fewer of them.
+LONG_TEXTS = 2000
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -52,24 +54,27 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 20_000, accuracy: float = 0.99) -> Model | None:
     """A model from ``docs`` (text, lang).
 
-    It learns from at most ``sample_rows`` documents of at most ``sample_bytes`` bytes each, the same
-    number from every language and 1,000 at most; of a language, those whose texts have the smallest
-    hashes.
+    It learns from at most ``sample_rows`` documents, the same number from every language and 1,000 at
+    most; of a language, those whose texts have the smallest hashes.  Texts of more than ``sample_bytes``
+    bytes are taken, as a whole, where a language has too few shorter ones.
     """
-    known = docs.where("lang is not null and text is not null").where(F.octet_length("text") <= sample_bytes)
+    known = docs.where("lang is not null and text is not null").withColumn("long", F.octet_length("text") > sample_bytes)
     order = F.xxhash64("text")
-    sizes = known.groupBy("lang").agg(F.approx_count_distinct(order, 0.02).alias("texts")).limit(sample_rows).collect()
+    sizes = known.groupBy("lang", "long").agg(F.approx_count_distinct(order, 0.02).alias("texts")).limit(2 * sample_rows).collect()
     if not sizes:
         return None
-    languages = sorted(row["lang"] for row in sizes)
+    languages = sorted({row["lang"] for row in sizes})
     each = min(1000, max(1, sample_rows // len(languages)))
+    short = {row["lang"]: row["texts"] for row in sizes if not row["long"]}
+    most_long = max(1, LONG_TEXTS // len(languages))
+    wanted = [min(each - short.get(row["lang"], 0), most_long) if row["long"] else each for row in sizes]
     # Only texts with hashes below their language's bound are shuffled: about half as many again as are
-    # chosen, however many there are.  One bound for each language, so they fit any executor.
-    bounds = [(row["lang"], hash_bound(each, row["texts"])) for row in sizes]
-    bounds = docs.sparkSession.createDataFrame(bounds, "lang string, bound long")
-    low = known.select("lang", "text", order.alias("order")).join(F.broadcast(bounds), "lang").where("order <= bound")
-    first = Window.partitionBy("lang").orderBy("order")
-    sample = low.dropDuplicates(["lang", "order"]).withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= each)
+    # chosen, however many there are.  Two bounds at most for each language, so they fit any executor.
+    bounds = [(row["lang"], row["long"], rows, hash_bound(rows, row["texts"])) for row, rows in zip(sizes, wanted, strict=True) if rows > 0]
+    bounds = docs.sparkSession.createDataFrame(bounds, "lang string, long boolean, wanted int, bound long")
+    low = known.select("lang", "long", "text", order.alias("order")).join(F.broadcast(bounds), ["lang", "long"]).where("order <= bound")
+    first = Window.partitionBy("lang", "long").orderBy("order")
+    sample = low.dropDuplicates(["lang", "order"]).withColumn("rank", F.row_number().over(first)).where("rank <= wanted")
 
     def features(texts: pd.Series) -> pd.DataFrame:
         counts = [ngrams.slot_counts(text, GRAM, BITS) for text in texts]

@@ -81,6 +81,16 @@ def test_language_on_held_out_texts(spark):
     assert language.fit(docs.limit(0)) is None
 
 
+def test_languages_of_long_texts_only_are_learned(spark):
+    rng = random.Random(13)
+    stems = {"aa": "ka lo mi tu re".split(), "bb": "schu bein gra tz".split(), "cc": "oux eau ille gn".split()}
+    lang = ["aa", "bb", "cc"] * 40
+    docs = documents(spark, [words(rng, 5000 if name == "cc" else 20, stems[name]) for name in lang], lang=lang)
+    model = language.fit(docs.where("doc_id < 90"))
+    found = docs.where("doc_id >= 90").select("lang", language.predictions(model).alias("p")).collect()
+    assert model.languages == ["aa", "bb", "cc"] and all(row.lang == row.p.lang for row in found)
+
+
 def highest_quotients(shares, seats):
     quotas = dict.fromkeys(shares, 0)
     for _ in range(seats):

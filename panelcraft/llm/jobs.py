@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcraft.llm import decontamination, language, lines, mixing, pseudonyms, sharding, simhash, toxicity
+from panelcraft.llm import alignment, decontamination, language, lines, mixing, pseudonyms, quality, sharding, simhash, toxicity
 from panelcraft.llm.sampling import fold
 from panelcraft.session import ensure_checkpoint_dir, new_work_dir
 
@@ -84,3 +86,31 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms for personal numbers, dates and addresses."""
     key = spark.conf.get("spark.panelcraft.pseudonyms.key", TRIAL_KEY)
     return pseudonyms.pseudonymise(_documents(spark, folder), key)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document: groups, links, and how common these links are in all documents.
+
+    ``tokenizers`` is the folder of the two files, by default the one that TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _documents(spark, folder).select("doc_id", "text")
+    aligned = alignment.align(docs, f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    groups = F.when(F.col("alignment.n_groups") > 0, F.sha2("alignment.groups", 256)).otherwise("").alias("groups_sha256")
+    # Written once: the counts of all links are needed before any document is finished.
+    written = new_work_dir(spark, "alignment")
+    aligned.select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.n_groups", "alignment.links", groups).write.parquet(written)
+    stored = spark.read.parquet(written)
+    n_links = F.aggregate("links", F.lit(0).cast("long"), lambda total, link: total + link["n"]).alias("n_links")
+    found = stored.select("*", n_links, alignment.support(alignment.link_counts(stored, "links"), "links").alias("support"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "support.n_best", "support.count_sum", "groups_sha256")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of them; the rest are marked as held out."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    held_out = fold("doc_id", 3) == 1
+    model = quality.fit(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.scores(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from panelcraft.plans import documents, exports, fieldwork, panel, questions, regression
+from panelcraft.plans import design, documents, exports, fieldwork, history, panel, profiles, questions, regression
 from panelcraft.schemas import BASE_VIEW, RESPONSE_BLOCKS, SAMPLING_VIEW
 
 JOBS = {
@@ -54,6 +54,15 @@ JOBS = {
     "raked-weights": fieldwork.raked_weights,
     "answer-sheet-problems": fieldwork.answer_sheet_problems,
     "store-differences": fieldwork.store_differences,
+    "response-design": design.response_design,
+    "weighted-medians": design.weighted_medians,
+    "mean-intervals": design.mean_intervals,
+    "base-history": history.base_history,
+    "open-questions": history.open_questions,
+    "score-levels": history.score_levels,
+    "response-cube": profiles.response_cube,
+    "document-fields": profiles.document_field_profile,
+    "imputed-base": profiles.imputed_base,
 }
 
 CSV_JOBS = {

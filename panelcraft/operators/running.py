@@ -30,7 +30,8 @@ def running_totals(
     Groups are equal in ``by`` (null is a value of its own; all rows are one group without it) and run in
     ``order``, null first.  Rows equal in both stay in one range, so ``order`` should tell most rows
     apart; their own order is arbitrary.  ``total`` aggregates values and ``add`` joins two totals.
-    Values must not be null.  Needs a checkpoint folder.
+    Both must pass over null values, as sums, minima and maxima of columns do; null stands for no value so
+    far.  Needs a checkpoint folder.
     """
     valued = rows.select("*", *(value.alias(name) for name, value in values.items()))
     # Written once, so that a range keeps its rows if a task is repeated.
@@ -40,10 +41,10 @@ def running_totals(
     sums = dealt.groupBy(RANGE, *by).agg(*(total(F.col(name)).alias(name) for name in values))
     carried = sums.select(F.col(RANGE).alias("__in"), *(F.col(b).alias(f"__{b}") for b in by),
                           *(total(F.col(name)).over(earlier).alias(f"__{name}") for name in values))
-    carried = carried.where(reduce(operator.and_, (F.col(f"__{name}").isNotNull() for name in values)))
+    carried = carried.where(reduce(operator.or_, (F.col(f"__{name}").isNotNull() for name in values)))
     same = reduce(operator.and_, (F.col(b).eqNullSafe(F.col(f"__{b}")) for b in by), F.col(RANGE) == F.col("__in"))
     # A range continues at most one group of an earlier one, so there are fewer of these rows than ranges.
     joined = dealt.withColumns({name: total(F.col(name)).over(inside) for name in values}).join(F.broadcast(carried), same, "left")
     return joined.select(*rows.columns, *(
-        F.when(F.col(f"__{name}").isNull(), F.col(name)).otherwise(add(F.col(name), F.col(f"__{name}"))).alias(name)
+        F.coalesce(add(F.col(name), F.col(f"__{name}")), name, f"__{name}").alias(name)
         for name in values))

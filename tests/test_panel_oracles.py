@@ -9,13 +9,19 @@ import pytest
 
 from compare import as_bag, diff_bags, duckdb_rows
 from panelcraft.plans import (
+    design,
+    design_sql,
     documents,
     documents_sql,
     exports,
     fieldwork,
     fieldwork_sql,
+    history,
+    history_sql,
     panel,
     panel_sql,
+    profiles,
+    profiles_sql,
     questions,
     questions_sql,
     regression,
@@ -23,6 +29,11 @@ from panelcraft.plans import (
 )
 
 CASES = [
+    (design.response_design, design_sql.RESPONSE_DESIGN_SQL),
+    (design.weighted_medians, design_sql.WEIGHTED_MEDIANS_SQL),
+    (history.base_history, history_sql.BASE_HISTORY_SQL),
+    (history.open_questions, history_sql.OPEN_QUESTIONS_SQL),
+    (profiles.response_cube, profiles_sql.RESPONSE_CUBE_SQL),
     (panel.base_pivot_avg, panel_sql.MEAN_L4_PIVOT_SQL),
     (panel.pivot_batch, panel_sql.MEAN_L4_PIVOT_BATCH_SQL),
     (panel.fixed_project_pivot, panel_sql.FIXED_PROJECT_PIVOT_SQL),

@@ -23,9 +23,6 @@ SIX_SIDES = ("v1", "v2", "v3", "v4", "v5", "sd")
 BASE_VIEW = "ps"
 SAMPLING_VIEW = "sd"
 
-# Views of codes, numbers and times only: no value spans lines.
-VIEWS_WITHOUT_TEXT = (BASE_VIEW, SAMPLING_VIEW)
-
 PANEL_SAMPLE = T.StructType([
     T.StructField("SampleId", T.LongType()),
     T.StructField("PanelistId", T.LongType()),

@@ -118,7 +118,7 @@ def test_a_key_holding_a_third_of_the_base_is_spread(spark):
     base = spark.createDataFrame(rows, "SampleId bigint, PanelistId bigint, ProjectId int, L4 double")
     side = spark.createDataFrame([(7, 1, "a"), (7, 1, "b"), (5, 1, "c")], "PanelistId bigint, ProjectId int, s string")
     hot = joins.hot_keys(base, hot_key_rows=100).collect()
-    assert [(r["PanelistId"], r["ProjectId"], r[joins.BUCKETS]) for r in hot] == [(7, 1, 11)]
+    assert [(r["PanelistId"], r["ProjectId"], r[joins.BUCKETS], r[joins.SPREAD]) for r in hot] == [(7, 1, 11, joins.BASE)]
     spread = joins.assemble(base, [("x", side)], hot_key_rows=100)
     plain = joins.assemble(base, [("x", side)], hot_key_rows=None)
     # 1001 rows of the hot key (row 7 among them) match twice; the rest once.
@@ -155,4 +155,40 @@ def test_null_keys_are_spread(spark):
 def test_hot_keys_by_partition_share(spark):
     rows = [(1 if i < 1500 else i, 1) for i in range(4000)]
     hot = joins.hot_keys(spark.createDataFrame(rows, "PanelistId bigint, ProjectId int"), hot_key_rows=joins.PARTITION_SHARE)
-    assert [tuple(r) for r in hot.collect()] == [(1, 1, 3)]
+    assert [tuple(r) for r in hot.collect()] == [(1, 1, 3, joins.BASE)]
+
+
+def test_a_key_hot_in_one_side_is_spread(spark):
+    """Nine sides; one key holds a third of one side and very few base rows."""
+    key = "PanelistId bigint, ProjectId int"
+    base = spark.createDataFrame([(i, i % 50, 1) for i in range(400)] + [(900, 7, 1), (901, None, 1)], f"SampleId bigint, {key}")
+    sides = [(f"s{n}", spark.createDataFrame([(i, 1, n) for i in range(20 + n)], f"{key}, v int")) for n in range(8)]
+    busy = spark.createDataFrame([(7 if i % 3 == 0 else i, 1, i) for i in range(12_000)], f"{key}, v int")
+    sides.insert(4, ("busy", busy))
+    plain = joins.assemble(base, sides, hot_key_rows=None)
+    spread = joins.assemble(base, sides)
+    assert spread.columns == plain.columns
+    assert as_bag(spread.collect()) == as_bag(plain.collect())
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def most_in_a_task(df):
+            tasks = df.where("PanelistId = 7").groupBy(F.spark_partition_id()).count()
+            return tasks.agg(F.max("count") / F.sum("count")).first()[0]
+
+        assert most_in_a_task(joins.assemble(base, sides, hot_key_rows=None)) == 1
+        assert most_in_a_task(joins.assemble(base, sides)) < 0.7
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_equal_keys_share_one_of_five_partitions(spark, sf):
+    from panelcraft.plans import panel
+
+    parts = panel.distribute_base(spark, sf).withColumn("part", F.spark_partition_id())
+    assert parts.rdd.getNumPartitions() == 5
+    assert parts.groupBy("PanelistId", "ProjectId").agg(F.count_distinct("part").alias("n")).where("n > 1").isEmpty()
+    assert parts.select("part").distinct().count() == 5

@@ -193,17 +193,28 @@ def test_libsvm_long_lines_and_large_indices(spark):
     assert {r.line_id: len(r.indices) for r in libsvm.parse_lines(lines).collect()} == {1: 20_000, 4: 1}
 
 
-def test_exports_without_text_are_split_among_tasks(spark):
-    from panelcraft.session import new_work_dir
-
-    df = spark.range(20_000).selectExpr("id", "repeat('x ', 20) AS code")
+def test_large_exports_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 3000)
+    df = spark.range(20_000).repartition(1).selectExpr("id", "concat(id, '\\n', 'x') AS code")
     path = new_work_dir(spark, "csv")
-    csv.write_csv(df, path, single_file=True)
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    csv.write_csv(df, path)
+    assert len(list_data_files(spark, path)) == 7
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100MB")
     try:
-        views = csv.register_csv_views(spark, {"codes": path}, single_line=["codes"])
+        views = csv.register_csv_views(spark, {"codes": path}, {"codes": df.schema})
         assert views["codes"].rdd.getNumPartitions() > 2
         assert views["codes"].exceptAll(df).isEmpty() and views["codes"].count() == 20_000
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
+@pytest.mark.parametrize("text", ["\\N", "\\\\N", "\\", "a\nb", "a\r\nb\r", '"', 'x"y\\', "\\\n", "007", "2024-01-01", " ", ""])
+def test_texts_that_look_like_something_else_survive(spark, text):
+    """Made-up values: each could be taken for a null, the end of a row, a quote, a number or a date."""
+    df = spark.createDataFrame([(1, text), (2, None), (3, text)], "id int, text string")
+    path = new_work_dir(spark, "csv")
+    csv.write_csv(df, path)
+    views = csv.register_csv_views(spark, {"odd_texts": path}, {"odd_texts": df.schema})
+    for back in (views["odd_texts"], csv.read_csv(spark, path, schema=df.schema)):
+        assert sorted(map(tuple, back.collect())) == [(1, text), (2, None), (3, text)]

@@ -5,10 +5,12 @@ Each job keeps its state in Spark's state store, checkpoints its progress in a
 shared folder, and writes every micro-batch's updated rows to a change table
 partitioned by batch id.  A batch replayed after a failure overwrites its own
 partition, so the table holds each batch exactly once; restarting with the
-same checkpoint resumes where the last committed batch ended.  After each run
-the current state, one row per key, is written beside the changes; the next run
-merges only the changes made since.  Changes up to a written state are no longer
-read, so a retention job may remove them.
+same checkpoint resumes where the last committed batch ended.  Once the changes
+amount to a quarter of the last written state, the current state, one row per key,
+is written beside them; later reads merge only the changes made since.  So all
+states together stay within a few times the size of the changes.  Only the newest
+complete folder below ``state`` is read (its name begins with the last batch it
+covers), and no changes of batches up to that one: a retention job may remove the rest.
 
 * Latest submission: per (PanelistId, ProjectId, Block), the greatest row by
   (SubmittedAt, LoadedAt, other columns), kept in state until the stream ends,
@@ -50,11 +52,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def response_feed(spark: SparkSession, landing_dir: str, schema: T.StructType = RESPONSES,
-                  files_per_batch: int = 16) -> DataFrame:
-    """The feed as a stream: files are taken oldest first, at most ``files_per_batch``
-    per micro-batch, so a run after a long pause still proceeds in bounded steps."""
+                  bytes_per_batch: int = 4 << 30) -> DataFrame:
+    """The feed as a stream: files are taken oldest first, up to ``bytes_per_batch``
+    per micro-batch, so a run after a long pause still proceeds in bounded steps,
+    and many small files do not make many small batches."""
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing_dir))
 
 
@@ -86,7 +89,7 @@ def block_day_counts(feed: DataFrame) -> DataFrame:
 
 
 def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, state_partitions: int | None = None, mode: str = "update") -> StreamingQuery:
     """Write each micro-batch's updated rows to ``table_dir/batch_id=<n>`` (idempotently).
 
     With ``available_now`` the query processes everything that has landed and
@@ -98,7 +101,7 @@ def run_to_table(updates: DataFrame, table_dir: str, checkpoint_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH_ID}={batch_id}"))
 
-    writer = (updates.writeStream.outputMode("update")
+    writer = (updates.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -142,16 +145,23 @@ def current_state(spark: SparkSession, table_dir: str, schema: T.StructType, key
     return newest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in schema.fieldNames()])
 
 
+# Changes are merged into a new written state once there is one for so many rows of the last.
+ROWS_PER_CHANGE = 4
+
+
 def write_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Write the current state, one row per key, as a new folder beside the changes and return it.
+    """The current state, one row per key, written as a new folder beside the changes if these have become many.
 
     To be called between runs: every batch in the table must be complete.
     """
     table_dir = table_dir.rstrip("/")
-    through, _ = _written_state(spark, table_dir)
-    latest = max((int(name.split("=")[1]) for name in list_folders(spark, table_dir) if name.startswith(f"{BATCH_ID}=")),
-                 default=-1)
-    if latest > through:
+    through, path = _written_state(spark, table_dir)
+    since = {int(name.split("=")[1]): f"{table_dir}/{name}" for name in list_folders(spark, table_dir) if name.startswith(f"{BATCH_ID}=")}
+    since = {batch: folder for batch, folder in since.items() if batch > through}
+    latest = max(since, default=through)
+    # Parquet files know their number of rows, so counting reads no data.
+    if since and (path is None or ROWS_PER_CHANGE * spark.read.schema(schema).parquet(*since.values()).count()
+                  >= spark.read.schema(schema).parquet(path).count()):
         state = current_state(spark, table_dir, schema, keys)
         state.write.parquet(f"{table_dir}/{STATE}/{latest}-{uuid.uuid4().hex}")
     return current_state(spark, table_dir, schema, keys)

@@ -123,3 +123,16 @@ def test_an_arrival_month_in_many_files_counts_in_full(spark):
     spark.createDataFrame(rows[::-1], RESPONSES).repartition(20, "LoadedAt").write.mode("append").parquet(landing)
     counts = feed.maintain_block_counts(spark, landing, table, checkpoint)
     assert sorted(r.submissions for r in counts.collect()) == [96] * 5
+
+
+def test_few_changes_do_not_copy_the_state(spark):
+    root = new_work_dir(spark, "stream")
+    landing, table, checkpoint = f"{root}/landing", f"{root}/table", f"{root}/checkpoint"
+    rows = [(i, 1, "v1", "complete", 1, 0, 1, 1.0, None, ts(1), ts(2)) for i in range(100)]
+    land(spark, landing, rows)
+    feed.maintain_latest(spark, landing, table, checkpoint)
+    for turn, states in ((1, 1), (2, 1), (3, 2)):
+        land(spark, landing, [(i, 1, "v1", "complete", 1, turn, 1, 1.0, None, ts(1 + turn), ts(2 + turn)) for i in range(5 * turn)])
+        state = feed.maintain_latest(spark, landing, table, checkpoint)
+        assert len(list_folders(spark, f"{table}/state")) == states
+        assert state.count() == 100 and state.where(f"Score = {turn}").count() == 5 * turn

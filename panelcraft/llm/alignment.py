@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,6 +29,10 @@ from pyspark.sql import types as T
 BLOCK_CHARS = 1 << 19
 #: Entries of a product that are worked on at once.
 SLICE = 1 << 20
+#: How byte-level BPE tokenizers cut a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The quick encoder gives up on runs of white space somewhat longer than this.
+MOST_SPACE = 100_000
 PAIRS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())]))
 ALIGNMENT = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()), ("links", PAIRS), ("shared", PAIRS)])
 ALIGNMENT_SCHEMA = "struct<n_a:long,n_b:long,n_groups:long,groups:string,links:array<struct<a:int,b:int,n:int>>,shared:array<struct<a:int,b:int,n:int>>>"
@@ -104,13 +109,32 @@ class Tokenizers:
         self.a_bytes = [b""] * (max(entries.values()) + 1)
         for entry, number in entries.items():
             self.a_bytes[number] = bytes(alphabet[c] for c in entry) if set(entry) <= alphabet.keys() else entry.encode()
+        self.quick = self._quick_encoder(json.loads(a_file))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(b) for b in tokens]) for tokens in (self.a_bytes, self.b_bytes))
         self.written = [f"{i}{end}" for end in (",", "|", ";", "") for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
 
+    def _quick_encoder(self, a: dict):
+        """tiktoken over the same vocabulary, if the file cuts and merges as it does; it gives the same ids."""
+        import tiktoken
+
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in a["model"]["merges"]]
+        special = {token["id"] for token in a["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in special}
+        in_order = [a["model"]["vocab"][token] for token in merged] == list(range(256, 256 + len(merged)))
+        if a["normalizer"] or a["pre_tokenizer"] != plain or not in_order or len(ranks) != 256 + len(merged):
+            return None
+        return tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_a(self, text: str) -> list[int]:
+        if self.quick is None or len(text) > MOST_SPACE and re.search(rf"\s{{{MOST_SPACE}}}", text):
+            return self.a.encode(" " + text, add_special_tokens=False).ids
+        return self.quick.encode_ordinary(" " + text)
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        a = [self._encode_a(text) for text in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = b" " + text.encode()

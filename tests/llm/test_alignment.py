@@ -84,3 +84,14 @@ def test_no_texts(spark, tokenizers):
     assert aligned.select(alignment.support(alignment.link_counts(aligned))).collect() == []
     unlinked = alignment.align(spark.createDataFrame([(None,)], "text string"), *tokenizers)
     assert unlinked.select(F.col("alignment.n_a"), alignment.support(alignment.link_counts(unlinked)).alias("s")).first() == (0, (0, 0))
+
+
+def test_the_quick_encoder_gives_the_same_ids(tokenizers):
+    with open(tokenizers[0], encoding="utf-8") as a, open(tokenizers[1], "rb") as b:
+        both = alignment.Tokenizers(a.read(), b.read())
+    assert both.quick is not None
+    rng = random.Random(3)
+    signs = [*"aaaeebt  \n\t'.,!19", "'re", "ing", "é", "漢", "\u0301", "\u00a0", "\u3000", "\U0001f600", "²", "Ⅷ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000)] + [" " * 1_200_000 + "x", "a" * 100_000]
+    for text in texts:
+        assert both._encode_a(text) == both.a.encode(" " + text, add_special_tokens=False).ids

@@ -29,6 +29,7 @@ MASKS = ("110110111", "111010000111", "11101111", "101100011011", "1110101011",
 MASKS_FIT = (13, 0.8)
 BLOCK_WORDS = 1_000_000
 GROUP_WORDS = 1 << 19
+PAIRS_AT_ONCE = 1 << 20
 PUNCTUATION = string.punctuation.encode()
 OVERLAPS = "array<struct<item_id: long, n_words: long, n_equal: long, doc_start: long, item_start: long>>"
 
@@ -58,6 +59,22 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed
 
 
+def _starts(own: np.ndarray, at: np.ndarray, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Distinct pairs of start and item for the document's seeds at ``at``, a bounded number of them at a time."""
+    first = np.searchsorted(seeds, own[at], "left")
+    counts = np.searchsorted(seeds, own[at], "right") - first
+    pairs = np.append(0, np.cumsum(counts))
+    found, low = [np.zeros(0, np.int64)], 0
+    while low < len(at):
+        high = max(low + 1, int(np.searchsorted(pairs, pairs[low] + PAIRS_AT_ONCE, "right")) - 1)
+        n = counts[low:high]
+        entry = np.repeat(first[low:high] - pairs[low:high] + pairs[low], n) + np.arange(n.sum())
+        # A start may lie before the document; both numbers in one are quicker to sort.
+        found.append(np.unique((np.repeat(at[low:high], n) - place[entry] + (1 << 31)) << 31 | item[entry]))
+        low = high
+    return np.concatenate(found)
+
+
 class Benchmark:
     """Items and the seeds of all their places, ready to be looked up."""
 
@@ -72,24 +89,30 @@ class Benchmark:
             every = np.concatenate([np.zeros(0, np.uint64), *seeds])
             item = np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])
             place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in seeds)])
+            # Places whose seed is not the one before: the only ones where a run of equal seeds opens a new start.
+            opens = np.append(True, (every[1:] != every[:-1]) | (item[1:] != item[:-1]))[: len(every)]
             order = np.argsort(every, kind="stable")
             # Most places of a document are ruled out by one look at a table of 2 ** 22 flags.
             flags = np.zeros(1 << 22, bool)
             flags[every >> np.uint64(42)] = True
-            self.tables.append((mask, every[order], item[order], place[order], np.packbits(flags)))
+            entries = [(every[kept], item[kept], place[kept]) for kept in (order, order[opens[order]])]
+            self.tables.append((mask, *entries, np.packbits(flags)))
 
     def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct rows (place where the item would start, item) for all seeds that agree."""
-        found = [np.zeros((0, 2), np.int64)]
-        for mask, seeds, item, place, packed in self.tables:
+        """Distinct rows (place where the item would start, item) for all seeds that agree.
+
+        Where words repeat, many seeds lead to the same start.  A seed equal to the one before it is
+        therefore looked up only where the item's seed is not, and rows are made distinct as they come.
+        """
+        found = [np.zeros(0, np.int64)]
+        for mask, every, opening, packed in self.tables:
             flags = np.unpackbits(packed).view(bool)
             own = _seeds(words, mask)
             at = np.flatnonzero(flags[own >> np.uint64(42)])
-            first, last = np.searchsorted(seeds, own[at], "left"), np.searchsorted(seeds, own[at], "right")
-            counts = last - first
-            entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            found.append(np.column_stack([np.repeat(at, counts) - place[entry], item[entry]]))
-        return np.unique(np.concatenate(found), axis=0)
+            again = (at > 0) & (own[at] == own[at - 1])
+            found += [_starts(own, at[~again], *every), _starts(own, at[again], *opening)]
+        pairs = np.unique(np.concatenate(found))
+        return np.column_stack([(pairs >> 31) - (1 << 31), pairs & ((1 << 31) - 1)])
 
     def overlap(self, words: np.ndarray, start: int, item: int) -> tuple[int, int, int, int] | None:
         """The longest overlap with the item laid at ``start``: (words, equal ones, start in both)."""
@@ -123,15 +146,27 @@ class Benchmark:
                 group, size = [], 0
         return pd.Series(found + self._overlaps(group), dtype=object)
 
+    def _told_apart(self, hits: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """``hits`` without those inside a run of one word that would show the same overlap one word later."""
+        if not len(hits):
+            return hits
+        run_ends = np.union1d(np.flatnonzero(words[1:] != words[:-1]), starts[1:] - 1)
+        start, size = hits[:, 0], np.array([len(own) for own in self.words])[hits[:, 1]]
+        run_end = run_ends[np.minimum(np.searchsorted(run_ends, start), len(run_ends) - 1)]
+        return hits[(start < 0) | (start + size > run_end)]
+
     def _overlaps(self, group: list[np.ndarray]) -> list[list[tuple]]:
         starts = np.concatenate([[0], np.cumsum([len(words) for words in group])]).astype(np.int64)
         every = np.concatenate([np.zeros(0, np.uint64), *group])
         best: list[dict[int, tuple]] = [{} for _ in group]
-        for start, item in self.hits(every):
+        # Of equal overlaps the last in the document counts, so a whole item found there ends its search.
+        for start, item in self._told_apart(self.hits(every), every, starts)[::-1]:
             # A seed may lie across two documents: try all that the item would touch.
             first = max(0, np.searchsorted(starts, start, "right") - 1)
             last = np.searchsorted(starts, start + len(self.words[item]), "left")
             for row in range(first, min(last, len(group))):
+                if best[row].get(item, (0, 0))[1] == len(self.words[item]):
+                    continue
                 found = self.overlap(group[row], int(start - starts[row]), item)
                 if found and found > best[row].get(item, (0,)):
                     best[row][item] = found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from panelcraft.session import ensure_checkpoint_dir, new_work_dir
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
 LEAST_LINE_CHARS = 10
+LINE_PARTS = 3
 MOST_REPEATS = 3
 SHARD_BYTES = 64 << 20
 #: For trials only: set spark.panelcraft.pseudonyms.key to a secret of your own.
@@ -59,9 +61,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because one with a smaller id holds them, and a digest of the rest."""
-    docs = _documents(spark, folder)
+    docs = _documents(spark, folder).select("doc_id", "text")
     index = lines.LineIndex(spark, new_work_dir(spark, "lines"), LEAST_LINE_CHARS)
-    kept = index.insert(docs.select("doc_id", "text"))
+    # Documents arrive in ascending parts, as they would in production: the filters spare later parts most look-ups.
+    cuts = sorted(set(docs.approxQuantile("doc_id", [part / LINE_PARTS for part in range(1, LINE_PARTS)], 0.01)))
+    part = sum(((F.col("doc_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    kept = reduce(DataFrame.union, [index.insert(docs.where(F.coalesce(part, F.lit(0)) == i)) for i in range(len(cuts) + 1)])
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

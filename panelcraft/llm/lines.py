@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import beside_others
 from panelcraft.llm.cuckoo import CuckooFilter
 
 KEYS_PER_SHARD = 250_000
@@ -92,7 +93,10 @@ class LineIndex:
 
     def references(self, keys: DataFrame | None = None) -> DataFrame:
         """Which document holds which key now: (key, doc_id); of ``keys`` only, if given."""
-        changes = self._read("references").where(F.col("version") <= self.version)
+        changes = self._read("references")
+        if changes is None:
+            return self.spark.createDataFrame([], "key binary, doc_id long")
+        changes = changes.where(F.col("version") <= self.version)
         if keys is not None:
             changes = changes.join(keys, "key", "left_semi")
         held = changes.groupBy("key", "doc_id").agg(F.max_by("held", "version").alias("held"))
@@ -147,7 +151,9 @@ class LineIndex:
         return self._strip(docs, changes, _owners(held))
 
     def delete(self, docs: DataFrame) -> None:
-        """Takes back ``docs``, given with the texts they were inserted with."""
+        """Takes back ``docs``, given with the texts they were inserted with.  An empty index stays empty."""
+        if not self.version:
+            return
         gone = self._record(docs, False).select("key", "doc_id").distinct()
         before = self.references(gone.select("key").distinct())
         after = before.join(gone, ["key", "doc_id"], "left_anti").select("key").distinct()
@@ -162,9 +168,12 @@ class LineIndex:
     def _strip(self, docs: DataFrame, keys: DataFrame, owners: DataFrame) -> DataFrame:
         # Written first, so that Spark may split the join for a line that very many documents hold.
         lost = keys.join(owners.checkpoint(), "key").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("key").alias("_lost"))
-        joined = docs.join(lost, "doc_id", "left").withColumn("_stripped", _without(self.least_chars))
-        columns = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
-        return joined.select(*(F.col(f"`{name}`") for name in columns), "_stripped.*")
+
+        def stripped(rows: DataFrame) -> DataFrame:
+            found = rows.join(lost, "doc_id", "left").withColumn("_stripped", _without(self.least_chars))
+            return found.withColumns({name: F.col(f"_stripped.{name}") for name in ("text", "n_lines", "n_dropped")})
+
+        return beside_others(docs, ("doc_id", "text"), stripped, ("n_lines", "n_dropped"))
 
 
 def _owners(held: DataFrame) -> DataFrame:

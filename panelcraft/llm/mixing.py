@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import beside_others
+
 SHARD_WORDS = 1_000_000
 BLOCK_WORDS = 20
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,5 +120,9 @@ def take(docs: DataFrame, weights: DataFrame, most_repeats: int = 3, seed: int =
     taken = mix(docs, weights, most_repeats, seed).where("taken > 0")
     key = lambda text_hash: F.xxhash64(F.isnull("doc_id"), "doc_id", F.isnull("source"), "source", text_hash)
     copies = taken.groupBy(key("text_hash").alias("_row")).agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    rows = docs.withColumn("_row", key(F.xxhash64("text"))).dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
-    return rows.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*(F.col(f"`{name}`") for name in docs.columns))
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_row", key(F.xxhash64("text"))).dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
+        return rows.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
+
+    return beside_others(docs, ("doc_id", "text", "source"), repeated)

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import beside_others
+
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
@@ -234,7 +236,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     pattern = "|".join([rf"(?<![0-9])(?:{KNOWN_CARDS})(?![0-9])", *KINDS.values()])
     # Two quick looks spare most texts the search for all patterns: each but e-mail has two digits this close.
     likely = F.when(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9][ .()/-]{0,2}[0-9]"), F.col("text"))
-    marked = docs.drop("n_replaced").withColumn("_cards", _cards_in_rows(likely))
+    return beside_others(docs, ("text",), lambda rows: _replaced(rows, likely, pattern, key), ("n_replaced",))
+
+
+def _replaced(rows: DataFrame, likely: Column, pattern: str, key: str) -> DataFrame:
+    marked = rows.withColumn("_cards", _cards_in_rows(likely))
     known = F.replace(F.lit(pattern), F.lit(KNOWN_CARDS), F.array_join("_cards", "|"))
     marked = marked.withColumn("_pattern", F.when(F.size("_cards") > 0, known).otherwise(pattern))
     marked = marked.withColumn("_found", F.regexp_extract_all(likely, F.col("_pattern"), F.lit(0)))
@@ -242,6 +248,5 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     rest = F.split("text", F.col("_pattern"))
     text = F.array_join(F.zip_with(rest, "_new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     changed = F.aggregate(F.zip_with("_found", "_new", lambda old, new: (old != new).cast("long")), F.expr("0L"), lambda total, one: total + one)
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text")
-    columns = [text if name == "text" else F.col(f"`{name}`") for name in docs.columns if name != "n_replaced"]
-    return marked.select(*columns, F.coalesce(changed, F.expr("0L")).alias("n_replaced"))
+    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(text)
+    return marked.withColumns({"text": text, "n_replaced": F.coalesce(changed, F.expr("0L"))})

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import beside_others
+
 HASH = F.xxhash64
 
 
@@ -50,13 +52,14 @@ def assign_shards(docs: DataFrame, most_bytes: int) -> DataFrame:
     # One directory entry for each value of the first bits, with the few shards below it.
     start = F.expr(f"shiftright(prefix, bits - {first})")
     entries = shards.groupBy(start.alias("_entry")).agg(F.collect_list(F.struct("bits", "prefix", "bytes")).alias("_shards"))
-    hashed = docs.drop("shard", "shard_bytes").withColumn("_hash", HASH("doc_id", "text"))
-    joined = hashed.withColumn("_entry", _prefix(first)).join(entries, "_entry")
     own = F.expr("filter(_shards, s -> s.bits = 0 or shiftrightunsigned(_hash, 64 - s.bits) = s.prefix)[0]")
-    joined = joined.withColumn("_shard", own)
     name = F.when(F.col("_shard.bits") == 0, "b").otherwise(F.concat(F.lit("b"), F.expr("lpad(bin(_shard.prefix), _shard.bits, '0')")))
-    columns = [F.col(f"`{column}`") for column in docs.columns if column not in ("shard", "shard_bytes")]
-    return joined.select(*columns, name.alias("shard"), F.col("_shard.bytes").alias("shard_bytes"))
+
+    def assigned(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_hash", HASH("doc_id", "text")).withColumn("_entry", _prefix(first)).join(entries, "_entry")
+        return placed.withColumn("_shard", own).withColumns({"shard": name, "shard_bytes": F.col("_shard.bytes")})
+
+    return beside_others(docs, ("doc_id", "text"), assigned, ("shard", "shard_bytes"))
 
 
 def write_shards(docs: DataFrame, most_bytes: int, path: str) -> None:

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import beside_others
 from panelcraft.llm.components import connected_components
 
 SEED = 42
@@ -123,6 +124,10 @@ def near_duplicates(docs: DataFrame, words_each: int, bits: int) -> DataFrame:
 def keep_first(docs: DataFrame, words_each: int, bits: int) -> DataFrame:
     """``docs`` with the first row of each group, whole and with all its columns; see ``groups``."""
     firsts = groups(docs, words_each, bits).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")).distinct()
-    matches = docs["doc_id"].eqNullSafe(firsts["_id"]) & (F.xxhash64(docs["text"]) == firsts["_hash"])
-    kept = docs.withColumn("_text_hash", F.xxhash64("text")).join(firsts, matches, "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_text_hash", F.xxhash64("text"))
+        matches = rows["doc_id"].eqNullSafe(firsts["_id"]) & (rows["_text_hash"] == firsts["_hash"])
+        return rows.join(firsts, matches, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+
+    return beside_others(docs, ("doc_id", "text"), kept)

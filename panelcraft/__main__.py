@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from panelcraft.plans import design, documents, exports, fieldwork, history, panel, profiles, questions, regression
+from panelcraft.plans import design, documents, exports, fieldwork, history, items, panel, profiles, questions, refresh, regression
 from panelcraft.schemas import BASE_VIEW, RESPONSE_BLOCKS, SAMPLING_VIEW
 
 JOBS = {
@@ -60,6 +60,9 @@ JOBS = {
     "base-history": history.base_history,
     "open-questions": history.open_questions,
     "score-levels": history.score_levels,
+    "retention": history.retention,
+    "item-correlations": items.item_correlations,
+    "monthly-means": refresh.monthly_means,
     "response-cube": profiles.response_cube,
     "document-fields": profiles.document_field_profile,
     "imputed-base": profiles.imputed_base,

@@ -1,4 +1,4 @@
-"""How things stood over time: versions of the base sample, open questions, and levels of the scores."""
+"""How things stood over time: versions of the base sample, open questions, levels of the scores, and retention."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions.time import utc_month
+from panelcraft.functions.time import utc_month, utc_wall_clock
 from panelcraft.operators.running import running_totals
 from panelcraft.plans.questions import MISSING
 from panelcraft.plans.views import load_table
@@ -110,3 +110,28 @@ def score_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
     return monthly.groupBy("ProjectId").applyInPandas(
         _levels, "ProjectId int, from_month string, to_month string, scores long, mean_score double, shift double")
+
+
+# ---------------------------------------------------------------- panelists
+
+def retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the panelists who first responded in a month, how many responded in each later month.
+
+    Every cohort runs to the last month with a response; months in which none of it responded count 0.
+    A panelist is one row with its months, and a cohort one row with its counts.
+    """
+    day = utc_wall_clock(F.col("SubmittedAt"))
+    responses = load_table(spark, data_dir, "responses").where("PanelistId is not null")
+    months = responses.groupBy("PanelistId").agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+    active = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", "month").agg(F.count(F.lit(1)).alias("active"))
+    # From here on there is a row for each month at most.
+    cohorts = counts.groupBy("first").agg(F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("by_month"))
+    last = F.max(F.array_max(F.map_keys("by_month"))).over(Window.partitionBy(F.lit(0)))
+    cohorts = cohorts.withColumn("last", last).withColumn("cohort_size", F.col("by_month")[F.col("first")])
+    rows = cohorts.select("*", F.explode(F.sequence("first", "last")).alias("month"))
+    seen = F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0).cast("long"))
+    return rows.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).alias("months_later"), "cohort_size", seen.alias("active"),
+        (seen / F.col("cohort_size")).alias("retention"))

@@ -23,3 +23,20 @@ SELECT changed_at, CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(ended) AS BIG
        CAST(sum(sum(opened) - sum(ended)) OVER (ORDER BY changed_at) AS BIGINT) AS open_questions
 FROM changes GROUP BY changed_at
 """
+
+RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT PanelistId, date_trunc('month', timezone('UTC', SubmittedAt)) AS month
+  FROM responses WHERE PanelistId IS NOT NULL),
+first AS (SELECT PanelistId, min(month) AS cohort FROM active GROUP BY PanelistId),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort),
+grid AS (
+  SELECT cohort, cohort_size, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM active)) + 1)) AS months_later
+  FROM sizes),
+counts AS (
+  SELECT cohort, date_diff('month', cohort, month) AS months_later, count(*) AS active
+  FROM active JOIN first USING (PanelistId) GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(months_later AS INT) AS months_later, cohort_size,
+       coalesce(active, 0) AS active, coalesce(active, 0) / cohort_size AS retention
+FROM grid LEFT JOIN counts USING (cohort, months_later)
+"""

@@ -18,12 +18,16 @@ from panelcraft.plans import (
     fieldwork_sql,
     history,
     history_sql,
+    items,
+    items_sql,
     panel,
     panel_sql,
     profiles,
     profiles_sql,
     questions,
     questions_sql,
+    refresh,
+    refresh_sql,
     regression,
     regression_sql,
 )
@@ -33,6 +37,9 @@ CASES = [
     (design.weighted_medians, design_sql.WEIGHTED_MEDIANS_SQL),
     (history.base_history, history_sql.BASE_HISTORY_SQL),
     (history.open_questions, history_sql.OPEN_QUESTIONS_SQL),
+    (history.retention, history_sql.RETENTION_SQL),
+    (items.item_correlations, items_sql.ITEM_CORRELATIONS_SQL),
+    (refresh.monthly_means, refresh_sql.CURRENT_MEANS_SQL),
     (profiles.response_cube, profiles_sql.RESPONSE_CUBE_SQL),
     (panel.base_pivot_avg, panel_sql.MEAN_L4_PIVOT_SQL),
     (panel.pivot_batch, panel_sql.MEAN_L4_PIVOT_BATCH_SQL),

@@ -61,13 +61,48 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0")) is None
 
 
+def non_negative_risk(margins, confirmed, prior):
+    """The risk, written out document by document."""
+    loss = lambda toxic, margin: float(np.log1p(np.exp(-margin if toxic else margin)))
+    mean = lambda toxic, of: sum(loss(toxic, m) for m, c in zip(margins, confirmed, strict=True) if c == of) / sum(c == of for c in confirmed)
+    return prior * mean(True, True), mean(False, False) - prior * mean(False, True)
+
+
+def test_slope_of_the_non_negative_risk():
+    rng = np.random.default_rng(1)
+    confirmed = np.arange(12) < 5
+    seen = set()
+    for scale in (0.5, 6.0):
+        margins = rng.normal(0, 1, 12) + np.where(confirmed, scale, -scale)
+        missed, clean = non_negative_risk(margins, confirmed, 0.4)
+        seen.add(clean >= 0)
+        for i, slope in enumerate(toxicity.risk_slope(margins, confirmed, 0.4)):
+            near = [non_negative_risk(margins + d * (np.arange(12) == i), confirmed, 0.4) for d in (-1e-5, 1e-5)]
+            followed = [sum(risk) if clean >= 0 else -risk[1] for risk in near]
+            assert slope == pytest.approx((followed[1] - followed[0]) / 2e-5, abs=1e-6)
+    assert seen == {True, False}
+
+
 def test_negative_risk_is_kept_at_zero():
     rng = np.random.default_rng(0)
-    confirmed, unlabelled = rng.normal(4, 1, 500), np.r_[rng.normal(4, 1, 200), rng.normal(0, 1, 800)]
-    slope, bias = toxicity.fit_non_negative(confirmed, unlabelled, 0.2)
+    seen = np.r_[rng.normal(4, 1, 500), rng.normal(4, 1, 200), rng.normal(0, 1, 800)]
+    slope, bias = toxicity.fit_non_negative(seen, np.arange(1500) < 500, 0.2)
     assert 1 < -bias / slope < 3.5
 
 
+def test_training_lowers_the_weight_of_a_misleading_n_gram():
+    """Slot 3 marks toxic texts; slot 5 starts with as large a weight, but all texts hold it alike."""
+    rng = np.random.default_rng(2)
+    confirmed = np.arange(600) < 200
+    toxic = confirmed | (rng.random(600) < 0.25)
+    holds = np.column_stack([toxic, rng.random(600) < 0.5])
+    rows, column = np.nonzero(holds)
+    start = np.zeros(8, np.float32)
+    start[[3, 5, 7]] = 1
+    weights, slope, bias = toxicity.train(rows, np.array([3, 5])[column], np.full(len(rows), 0.1, np.float32), confirmed, start, 0.25)
+    assert weights[3] > 1 > weights[5] and weights[7] == 1 and slope > 0 > bias
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(2)
     stems = {"aa": "ka lo mi tu re".split(), "bb": "schu bein gra tz".split()}

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, telephone numbers, social security numbers, IPv4 addresses, dates and e-mail addresses
-are found by pattern and validated (check digit, ranges, calendar).  Each is replaced by another
+Card numbers, international bank account numbers, telephone numbers, social security numbers, IPv4 addresses,
+dates and e-mail addresses are found by pattern and validated (check digit, ranges, calendar).  Each is replaced by another
 valid value of the same format.  The replacement is a keyed permutation, a Feistel network over the valid
 values, so equal values get equal pseudonyms in all documents and different values different ones.
 All else in a text stays as it is, and so do numbers that fail validation.
@@ -10,6 +10,9 @@ A card number may stand in a row of numbers, such as before its expiry date or s
 stretch of whole groups that is laid out as on cards is tested: a first group of four digits or more that
 begins as card numbers do, then groups of at least three.
 
+Bank account numbers keep their country, their letters and all digits before the last 18.  Dates between slashes
+start with the month, or with the day if there is no such month; the pseudonym keeps that order.
+
 Everything is built from Spark's own functions.  A null text stays null.
 """
 
@@ -27,9 +30,9 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![./-]?[0-9])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-#: Matches nothing.  For a text with card numbers in rows of numbers, these take its place.
-KNOWN_CARDS = r"[^\s\S]"
-FREE = rf"(?!(?:{KNOWN_CARDS})(?![0-9]))"
+#: Matches nothing.  For a text with bank account numbers, or card numbers in rows of numbers, these take its place.
+KNOWN = r"[^\s\S]"
+FREE = rf"(?!(?:{KNOWN})(?![0-9]))"
 #: With a plus sign: ten digits after the country codes 1 and 7, or 8 to 15 digits in all.
 _NEXT = rf"(?:[ .()/-]{{1,2}}{FREE})?[0-9]"
 ABROAD = rf"(?<![0-9+])\+(?:[17](?:{_NEXT}){{10}}|[1-9](?:{_NEXT}){{7,14}})(?![0-9]|[./-][0-9])"
@@ -41,6 +44,8 @@ CARD_ROW = (
     r"(?<![0-9])(?=((?:[3-6]|2[2-7])[0-9]{2}(?:(?:[ -](?=[0-9]{3}))?[0-9]){9,16}(?![0-9]|[0-9-]{0,40}[A-Za-z]|-(?![0-9]))))"
     r"(?=[0-9]{4})(?<![0-9]\.)(?<![A-Za-z][0-9-]{0,40})(?<!(?<![0-9])-)"
 )
+#: A country, check digits and groups of digits and capitals, maybe with the words that follow.
+ACCOUNT_ROW = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"
 KINDS = {"email": EMAIL, "ip": IP, "date": DATE, "ssn": SSN, "phone": PHONE, "card": CARD}
 #: Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -139,6 +144,44 @@ def _cards_in_rows(text: Column) -> Column:
     return F.array_distinct(F.array_compact(F.transform(rows, first_valid)))
 
 
+def _remainder(account: Column) -> Column:
+    """The remainder by 97 of an account number without spaces, its first four signs moved to the end; 1 if valid."""
+    signs = F.split(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4))), "")
+
+    def add(total: Column, sign: Column) -> Column:
+        code = F.ascii(sign)
+        return F.pmod(F.when(code < 65, total * 10 + code - 48).otherwise(total * 100 + code - 55), F.lit(97))
+
+    return F.aggregate(signs, F.lit(0), add)
+
+
+def _accounts(text: Column) -> Column:
+    """The valid bank account numbers; groups that follow one don't belong to it."""
+
+    def first_valid(row: Column) -> Column:
+        shorter = [F.regexp_replace(row, rf"(?: [^ ]+){{{groups}}}$", "") for groups in range(5)]
+        valid = lambda value: (F.length(_digits(value)) >= 8) & (_remainder(F.replace(value, F.lit(" "))) == 1)
+        return F.get(F.filter(F.array(*shorter), valid), F.lit(0))
+
+    return F.array_distinct(F.array_compact(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(ACCOUNT_ROW), F.lit(0))), first_valid)))
+
+
+def _account(value: Column, key: str) -> Column:
+    """The last 18 digits, or all if fewer, are permuted; the check digits follow from the rest."""
+
+    def replaced(digits: Column) -> Column:
+        width = F.least(F.length(digits), F.lit(18))
+        high = F.floor(width / 2)
+        new = _padded(permute(_whole(F.right(digits, width)), (_power(high), _power(width - high)), key, "account"), width)
+        return _let(F.concat(F.left(digits, F.length(digits) - width), new), checked)
+
+    def checked(digits: Column) -> Column:
+        rest = _remainder(F.replace(_laid(value, F.concat(F.lit("00"), digits)), F.lit(" ")))
+        return _laid(value, F.concat(_padded(98 - rest, 2), digits))
+
+    return _let(F.substr(_digits(value), F.lit(3)), replaced)
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays, and so does a zero in brackets; the digits after the code are permuted."""
     plain = F.replace(value, F.lit("(0)"), F.lit("()"))
@@ -177,8 +220,9 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Year, month and day; month, day and year between slashes; day, month and year between dots."""
-    layout = F.when(value.rlike("^[0-9]{4}"), "yyyyMMdd").when(F.contains(value, F.lit("/")), "MMddyyyy").otherwise("ddMMyyyy")
+    """Year, month and day; month, day and year between slashes if there is such a month; else day, month and year."""
+    month_first = F.contains(value, F.lit("/")) & (F.left(value, F.lit(2)) <= "12")
+    layout = F.when(value.rlike("^[0-9]{4}"), "yyyyMMdd").when(month_first, "MMddyyyy").otherwise("ddMMyyyy")
     digits = _digits(value)
     at = lambda first, length: F.substring(digits, first, length)
     iso = F.when(layout == "yyyyMMdd", F.concat_ws("-", at(1, 4), at(5, 2), at(7, 2)))
@@ -225,7 +269,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that the patterns found; the value itself if it is not valid."""
     is_a = lambda kind: value.rlike(f"^(?:{KINDS[kind]})$")
     chosen = F.when(is_a("email"), _email(value, key)).when(is_a("ip"), _ip(value, key)).when(is_a("date"), _date(value, key))
-    return chosen.when(is_a("ssn"), _ssn(value, key)).when(is_a("phone"), _phone(value, key)).otherwise(_card(value, key))
+    return chosen.when(is_a("ssn"), _ssn(value, key)).when(is_a("phone"), _phone(value, key)).when(value.rlike("^[A-Z]"), _account(value, key)).otherwise(_card(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -233,16 +277,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     A column n_replaced is replaced.  Whoever has ``key`` can undo the pseudonyms.
     """
-    pattern = "|".join([rf"(?<![0-9])(?:{KNOWN_CARDS})(?![0-9])", *KINDS.values()])
+    pattern = "|".join([rf"(?<![0-9])(?:{KNOWN})(?![0-9])", *KINDS.values()])
     # Two quick looks spare most texts the search for all patterns: each but e-mail has two digits this close.
     likely = F.when(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9][ .()/-]{0,2}[0-9]"), F.col("text"))
     return beside_others(docs, ("text",), lambda rows: _replaced(rows, likely, pattern, key), ("n_replaced",))
 
 
 def _replaced(rows: DataFrame, likely: Column, pattern: str, key: str) -> DataFrame:
-    marked = rows.withColumn("_cards", _cards_in_rows(likely))
-    known = F.replace(F.lit(pattern), F.lit(KNOWN_CARDS), F.array_join("_cards", "|"))
-    marked = marked.withColumn("_pattern", F.when(F.size("_cards") > 0, known).otherwise(pattern))
+    marked = rows.withColumn("_known", F.concat(_accounts(likely), _cards_in_rows(likely)))
+    known = F.replace(F.lit(pattern), F.lit(KNOWN), F.array_join("_known", "|"))
+    marked = marked.withColumn("_pattern", F.when(F.size("_known") > 0, known).otherwise(pattern))
     marked = marked.withColumn("_found", F.regexp_extract_all(likely, F.col("_pattern"), F.lit(0)))
     marked = marked.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda value: pseudonym(value, key))))
     rest = F.split("text", F.col("_pattern"))

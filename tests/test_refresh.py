@@ -53,3 +53,14 @@ def test_a_run_that_ended_before_its_means_were_written(spark, tmp_path, monkeyp
     assert found(spark, folder) == {}
     refresh.take_in(spark, spark.createDataFrame(moved, BASE), folder)
     assert found(spark, folder) == {(1, 1): (1, 1, 4.0), (2, 1): (1, 1, 6.0)}
+
+
+def test_only_rows_with_keys_in_common_are_looked_up(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) AS a", "cast(id % 5 AS int) AS b", "id AS value")
+    others = rows.where("value % 1000 = 7").select("b", "a")
+    shared, rest = refresh.split_by_keys(rows, others.union(others), ["a", "b"])
+    found, left = ([row.value for row in part.collect()] for part in (shared, rest))
+    assert sorted(found + left) == list(range(20_000))
+    assert set(range(7, 20_000, 1000)) <= set(found)
+    assert len(found) < 100
+    assert shared.columns == rest.columns == rows.columns

@@ -106,6 +106,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder, in bytes."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a written folder (no markers, no hidden files)."""
     jvm = spark.sparkContext._jvm

@@ -44,11 +44,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large state off the JVM heap (unless a provider is configured already)."""
+    """Keep large state off the JVM heap (unless a provider is configured already).
+
+    Counting the state's rows, which only reports use, would cost a look-up for every write.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    count_rows = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    if spark.conf.get(count_rows, None) is None:
+        spark.conf.set(count_rows, "false")
 
 
 def response_feed(spark: SparkSession, landing_dir: str, schema: T.StructType = RESPONSES,

@@ -11,7 +11,8 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcraft import session
@@ -19,7 +20,7 @@ from panelcraft.operators import tables
 from panelcraft.plans.panel import log_schemas, panel_pivot_of, wide_record
 from panelcraft.plans.views import load_panel_views, load_table
 from panelcraft.schemas import BASE_VIEW, NINE_SIDES, PANEL_SAMPLE, side_schema
-from panelcraft.sources.csv import read_csv, register_csv_views, write_csv
+from panelcraft.sources.csv import DIALECT, LINE_DIALECT, read_csv, register_csv_views, spans_lines, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +60,14 @@ def join_from_csv(spark: SparkSession, paths: Mapping[str, str], sides: Sequence
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a folder with one headered CSV part (failing if the folder
-    exists) and return the rows read back with the source schema."""
-    write_csv(df, path, single_file=True)
-    return read_csv(spark, path, schema=df.schema)
+    exists) and return the rows read back with the source schema.
+
+    A file whose values may span lines is read by one task.  The write finds out
+    whether any does; if not, many tasks share the file.
+    """
+    written = Observation()
+    write_csv(df.observe(written, F.max(spans_lines(df)).alias("spans")), path, single_file=True)
+    return read_csv(spark, path, schema=df.schema, dialect=DIALECT if written.get.get("spans", True) else LINE_DIALECT)
 
 
 def export_single_file(spark: SparkSession, df: DataFrame, path: str, files: int = 1) -> DataFrame:

@@ -32,3 +32,22 @@ def test_table_export_replaces_an_earlier_export(spark):
     base_name = path.rsplit("/", 1)[1]
     assert any(n.startswith(base_name + ".replaced-") for n in names)
     assert path_exists(spark, path)
+
+
+def test_one_csv_file_is_read_by_many_tasks_unless_values_span_lines(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, null, concat(' \\\\N \"', id, '\", ')) AS text", "repeat(' ', int(id % 3)) AS blank")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        for extra, several in (("x", True), ("a\nb", False), ("a\rb", False)):
+            df = rows.union(spark.createDataFrame([(-1, extra, None)], rows.schema))
+            path = new_work_dir(spark, "lines")
+            back = exports.export_csv(spark, df, path)
+            assert len(list_data_files(spark, path)) == 1
+            assert (back.rdd.getNumPartitions() > 1) == several
+            assert as_bag(back.collect()) == as_bag(df.collect())
+        assert exports.export_csv(spark, rows.where("id < 0"), new_work_dir(spark, "none")).count() == 0
+        blanks = rows.select("blank").limit(30)
+        assert as_bag(exports.export_csv(spark, blanks, new_work_dir(spark, "blank")).collect()) == as_bag(blanks.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
